@@ -7,21 +7,13 @@ and the quarantine (reason is not null).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstream.functions.parse import (HALF_STAR_TEXTS, epoch_to_instant, parse_epoch_seconds, parse_half_star,
                                         parse_id, parse_utc_datetime)
 from reelstream.functions.messages import EVENT_SCHEMA, bytes_text, decode_json, is_json_object
-
-
-def first_failure(checks: list[tuple[Column, str]]) -> Column:
-    """The label of the first check whose condition is false (or null), else null."""
-    expr = None
-    for ok, label in reversed(checks):
-        cond = F.coalesce(ok, F.lit(False))
-        expr = F.when(~cond, F.lit(label)) if expr is None else F.when(~cond, F.lit(label)).otherwise(expr)
-    return expr
+from reelstream.functions.checks import first_failure
 
 
 def classify_ratings(raw: DataFrame) -> DataFrame:

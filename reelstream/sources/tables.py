@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from reelstream.operators.keyed import keep_latest
+from reelstream.operators.keyed import keep_first, keep_latest
 from reelstream.sources import fs
 
 
@@ -34,11 +34,13 @@ def write_table(df: DataFrame, path: str, overwrite: bool = False, partition_by:
 class KeyedTable:
     """A Parquet table with a primary key and a 'latest wins' order."""
 
-    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, path: str, schema: T.StructType, keys: Sequence[str], order: Sequence[str],
+                 earliest_wins: bool = False):
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.order = list(order)
+        self.earliest_wins = earliest_wins
 
     def put(self, df: DataFrame, label: str | int) -> None:
         """Write one load; a load written again under the same label replaces it."""
@@ -58,10 +60,11 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: one row per key, newest version winning."""
-        return keep_latest(self.read_raw(spark), self.keys, self.order)
+        pick = keep_first if self.earliest_wins else keep_latest
+        return pick(self.read_raw(spark), self.keys, self.order)
 
     def compact(self, spark: SparkSession, new_path: str) -> "KeyedTable":
         """Fold every load into a single load of a new table folder and return it."""
-        target = KeyedTable(new_path, self.schema, self.keys, self.order)
+        target = KeyedTable(new_path, self.schema, self.keys, self.order, self.earliest_wins)
         target.put(self.read(spark), "base")
         return target

@@ -148,3 +148,15 @@ def score_tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_for_user(spark: SparkSession, data_dir: str, user_id: int = 3) -> DataFrame:
     uf, itf = factors_of(spark, data_dir)
     return top_movies_for_one_user(ratings_of(spark, data_dir), uf, itf, user_id)
+
+
+def approx_similar_items(item_factors: DataFrame, k: int = K, **kw) -> DataFrame:
+    """Like ``similar_items`` but searching only the nearest clusters of an inverted-file index."""
+    from reelstream.operators.ann import approx_top_k_cosine
+
+    r = approx_top_k_cosine(item_factors, k, out_query="movie_id", out_cand="other_movie_id", **kw)
+    return r.select("movie_id", "rank", "other_movie_id", F.col("score").alias("cosine"))
+
+
+def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx_similar_items(read_input(spark, data_dir, "item_factors"))

@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstream.functions.shipping import ship_by_value
 
@@ -24,7 +25,7 @@ def _normalise_one(s):
     return unicodedata.normalize("NFC", s).lower().strip()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _norm_tag_udf(tags: pd.Series) -> pd.Series:
     return tags.map(_normalise_one, na_action="ignore")
 

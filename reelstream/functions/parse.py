@@ -47,10 +47,15 @@ def parse_half_star(c: Column | str) -> Column:
     return F.when(t.isin(HALF_STAR_TEXTS), t.try_cast("float"))
 
 
+# Latest representable instant for epoch texts: 9999-12-31 23:59:59 UTC.
+MAX_EPOCH_SECONDS = 253402300799
+
+
 def parse_epoch_seconds(c: Column | str) -> Column:
-    """Epoch seconds (bigint) when the trimmed text is decimal digits, else null."""
+    """Epoch seconds (bigint) when the trimmed text is decimal digits up to year 9999, else null."""
     t = strip_ws(c)
-    return F.when(t.rlike("^[0-9]+$"), t.try_cast("bigint"))
+    secs = t.try_cast("bigint")
+    return F.when(t.rlike("^[0-9]+$") & (secs <= F.lit(MAX_EPOCH_SECONDS)), secs)
 
 
 def epoch_to_instant(seconds: Column | str) -> Column:

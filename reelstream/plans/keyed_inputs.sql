@@ -13,7 +13,7 @@ r_class AS (
     CASE WHEN regexp_full_match(tu, '[0-9]+') AND TRY_CAST(tu AS BIGINT) >= 1 THEN TRY_CAST(tu AS BIGINT) END AS user_id,
     CASE WHEN regexp_full_match(tm, '[0-9]+') AND TRY_CAST(tm AS BIGINT) >= 1 THEN TRY_CAST(tm AS BIGINT) END AS movie_id,
     CASE WHEN tr IN ('0.5','1.0','1.5','2.0','2.5','3.0','3.5','4.0','4.5','5.0') THEN CAST(tr AS FLOAT) END AS rating,
-    CASE WHEN regexp_full_match(tt, '[0-9]+') THEN TRY_CAST(tt AS BIGINT) END AS secs
+    CASE WHEN regexp_full_match(tt, '[0-9]+') AND TRY_CAST(tt AS BIGINT) <= 253402300799 THEN TRY_CAST(tt AS BIGINT) END AS secs
   FROM r_trim
 ),
 r_reason AS (
@@ -39,7 +39,7 @@ t_reason AS (
   FROM (SELECT *,
     CASE WHEN regexp_full_match(tu, '[0-9]+') AND TRY_CAST(tu AS BIGINT) >= 1 THEN TRY_CAST(tu AS BIGINT) END AS user_id,
     CASE WHEN regexp_full_match(tm, '[0-9]+') AND TRY_CAST(tm AS BIGINT) >= 1 THEN TRY_CAST(tm AS BIGINT) END AS movie_id,
-    CASE WHEN regexp_full_match(tt, '[0-9]+') THEN TRY_CAST(tt AS BIGINT) END AS secs
+    CASE WHEN regexp_full_match(tt, '[0-9]+') AND TRY_CAST(tt AS BIGINT) <= 253402300799 THEN TRY_CAST(tt AS BIGINT) END AS secs
   FROM t_trim)
 ),
 keyed_tags AS (

@@ -40,15 +40,18 @@ def score_ids(records: DataFrame) -> DataFrame:
         (uid.isNotNull() & fits_int32(uid), "bad_user_id"),
         (mid.isNotNull() & fits_int32(mid), "bad_movie_id"),
     ])
-    return records.select("partition", "offset", text.alias("value_text"), uid.cast("int").alias("user_id"),
-                          mid.cast("int").alias("movie_id"), reason.alias("reason"))
+    return records.select("partition", "offset", text.alias("value_text"), uid.try_cast("int").alias("user_id"),
+                          mid.try_cast("int").alias("movie_id"), reason.alias("reason"))
 
 
 def predictions(decoded: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
     """Scored, catalogue-enriched predictions for decoded (user_id, movie_id) rows."""
-    scored = model.transform(decoded.select("user_id", "movie_id"))
-    cat = movies.select(F.col("movie_id").cast("int").alias("movie_id"), "title", "genres")
-    return scored.join(cat, "movie_id").select(*PREDICTION_FIELDS)
+    ids = decoded.select(F.col("user_id").cast("long").alias("user_id"), F.col("movie_id").cast("long").alias("movie_id"))
+    scored = model.transform(ids)
+    out = scored.join(movies.select("movie_id", "title", "genres"), "movie_id")
+    # Scored ids were checked to fit 32 bits, so the casts back cannot overflow.
+    return out.select(F.col("user_id").cast("int").alias("user_id"), F.col("movie_id").cast("int").alias("movie_id"),
+                      "prediction", "title", "genres")
 
 
 def as_messages(preds: DataFrame) -> DataFrame:

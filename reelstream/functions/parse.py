@@ -20,9 +20,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters removed around raw fields: space, tab, newline, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+
+
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (space, tab, newline, CR, FF, VT)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, newline, VT, FF, CR)."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_id(c: Column | str) -> Column:

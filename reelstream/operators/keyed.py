@@ -28,6 +28,9 @@ def keep_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
                       *[F.col(c) for c in rest]).alias("_w")
     if not order and not rest:
         return df.select(*keys).distinct()
+    if len(order) == 1 and not rest:
+        # Nothing rides along with the order column: a plain max stays a hash aggregate.
+        return df.groupBy(*keys).agg(F.max(order[0]).alias(order[0])).select(*df.columns)
     win = df.groupBy(*keys).agg(F.max(packed).alias("_w"))
     cols = [F.col(k) for k in keys]
     cols += [F.col(f"_w._o{i}").alias(c) for i, c in enumerate(order)]

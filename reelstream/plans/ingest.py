@@ -27,10 +27,18 @@ REJECT_COLUMNS = ["source", "user_text", "movie_text", "value_text", "time_text"
 # ---------------------------------------------------------------- activity
 
 def keyed_ratings(raw_ratings: DataFrame) -> DataFrame:
-    """Valid rating rows, one per (user_id, movie_id): latest timestamp, then greater rating."""
+    """Valid rating rows, one per (user_id, movie_id): latest timestamp, then greater rating.
+
+    Valid times are whole epoch seconds and valid ratings are half steps, so the
+    order (timestamp, rating) packs exactly into one long, seconds * 16 +
+    rating * 2. A plain ``max`` over it runs as a hash aggregate combined
+    map-side, which is the cheapest way to resolve repeated keys.
+    """
     valid = classify_ratings(raw_ratings).where(F.col("reason").isNull())
-    return keep_latest(valid.select("user_id", "movie_id", "rating", "timestamp"),
-                       schemas.RATINGS_KEY, ["timestamp", "rating"])
+    packed = F.unix_seconds("timestamp") * 16 + (F.col("rating") * 2).cast("long")
+    best = valid.groupBy("user_id", "movie_id").agg(F.max(packed).alias("_p"))
+    return best.select("user_id", "movie_id", ((F.col("_p") % 16) / 2).cast("float").alias("rating"),
+                       F.timestamp_seconds(F.floor(F.col("_p") / 16)).alias("timestamp"))
 
 
 def valid_tags(raw_tags: DataFrame) -> DataFrame:

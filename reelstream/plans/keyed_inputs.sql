@@ -2,10 +2,10 @@
 -- typed and keyed exactly as the load jobs define them.
 r_trim AS (
   SELECT userId, movieId, rating AS rating_text, "timestamp" AS time_text,
-         regexp_replace(userId, '^\s+|\s+$', '', 'g') AS tu,
-         regexp_replace(movieId, '^\s+|\s+$', '', 'g') AS tm,
-         regexp_replace(rating, '^\s+|\s+$', '', 'g') AS tr,
-         regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS tt
+         trim(userId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tu,
+         trim(movieId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tm,
+         trim(rating, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tr,
+         trim("timestamp", chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tt
   FROM ratings
 ),
 r_class AS (
@@ -28,9 +28,9 @@ keyed_ratings AS (
 ),
 t_trim AS (
   SELECT userId, movieId, tag, "timestamp" AS time_text,
-         regexp_replace(userId, '^\s+|\s+$', '', 'g') AS tu,
-         regexp_replace(movieId, '^\s+|\s+$', '', 'g') AS tm,
-         regexp_replace("timestamp", '^\s+|\s+$', '', 'g') AS tt
+         trim(userId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tu,
+         trim(movieId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tm,
+         trim("timestamp", chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS tt
   FROM tags
 ),
 t_reason AS (
@@ -48,9 +48,9 @@ keyed_tags AS (
 ),
 catalogue AS (
   SELECT movie_id, any_value(title) AS title, any_value(genres) AS genres FROM (
-    SELECT CASE WHEN regexp_full_match(regexp_replace(movieId, '^\s+|\s+$', '', 'g'), '[0-9]+')
-                 AND TRY_CAST(regexp_replace(movieId, '^\s+|\s+$', '', 'g') AS BIGINT) >= 1
-                THEN TRY_CAST(regexp_replace(movieId, '^\s+|\s+$', '', 'g') AS BIGINT) END AS movie_id,
+    SELECT CASE WHEN regexp_full_match(trim(movieId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]+')
+                 AND TRY_CAST(trim(movieId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) >= 1
+                THEN TRY_CAST(trim(movieId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END AS movie_id,
            title,
            list_sort(list_distinct(list_filter(string_split(coalesce(genres, ''), '|'), lambda g: g <> ''))) AS genres
     FROM movies) m
@@ -59,15 +59,15 @@ catalogue AS (
 typed_links_t AS (
   SELECT movie_id, any_value(imdb_id) AS imdb_id, any_value(tmdb_id) AS tmdb_id FROM (
     SELECT
-      CASE WHEN regexp_full_match(regexp_replace(movieId, '^\s+|\s+$', '', 'g'), '[0-9]+')
-            AND TRY_CAST(regexp_replace(movieId, '^\s+|\s+$', '', 'g') AS BIGINT) >= 1
-           THEN TRY_CAST(regexp_replace(movieId, '^\s+|\s+$', '', 'g') AS BIGINT) END AS movie_id,
-      CASE WHEN regexp_full_match(regexp_replace(imdbId, '^\s+|\s+$', '', 'g'), '[0-9]+')
-            AND TRY_CAST(regexp_replace(imdbId, '^\s+|\s+$', '', 'g') AS BIGINT) >= 1
-           THEN TRY_CAST(regexp_replace(imdbId, '^\s+|\s+$', '', 'g') AS BIGINT) END AS imdb_id,
-      CASE WHEN regexp_full_match(regexp_replace(tmdbId, '^\s+|\s+$', '', 'g'), '[0-9]+')
-            AND TRY_CAST(regexp_replace(tmdbId, '^\s+|\s+$', '', 'g') AS BIGINT) >= 1
-           THEN TRY_CAST(regexp_replace(tmdbId, '^\s+|\s+$', '', 'g') AS BIGINT) END AS tmdb_id
+      CASE WHEN regexp_full_match(trim(movieId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]+')
+            AND TRY_CAST(trim(movieId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) >= 1
+           THEN TRY_CAST(trim(movieId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END AS movie_id,
+      CASE WHEN regexp_full_match(trim(imdbId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]+')
+            AND TRY_CAST(trim(imdbId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) >= 1
+           THEN TRY_CAST(trim(imdbId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END AS imdb_id,
+      CASE WHEN regexp_full_match(trim(tmdbId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]+')
+            AND TRY_CAST(trim(tmdbId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) >= 1
+           THEN TRY_CAST(trim(tmdbId, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END AS tmdb_id
     FROM links) l
   WHERE movie_id IS NOT NULL AND imdb_id IS NOT NULL GROUP BY movie_id
 ),
@@ -92,12 +92,12 @@ ev_fields AS (
 ),
 ev_typed AS (
   SELECT *,
-    CASE WHEN regexp_full_match(regexp_replace(u, '^\s+|\s+$', '', 'g'), '[0-9]+')
-          AND TRY_CAST(regexp_replace(u, '^\s+|\s+$', '', 'g') AS BIGINT) >= 1
-         THEN TRY_CAST(regexp_replace(u, '^\s+|\s+$', '', 'g') AS BIGINT) END AS user_id,
-    CASE WHEN regexp_full_match(regexp_replace(m, '^\s+|\s+$', '', 'g'), '[0-9]+')
-          AND TRY_CAST(regexp_replace(m, '^\s+|\s+$', '', 'g') AS BIGINT) >= 1
-         THEN TRY_CAST(regexp_replace(m, '^\s+|\s+$', '', 'g') AS BIGINT) END AS movie_id,
+    CASE WHEN regexp_full_match(trim(u, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]+')
+          AND TRY_CAST(trim(u, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) >= 1
+         THEN TRY_CAST(trim(u, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END AS user_id,
+    CASE WHEN regexp_full_match(trim(m, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]+')
+          AND TRY_CAST(trim(m, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) >= 1
+         THEN TRY_CAST(trim(m, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END AS movie_id,
     CASE WHEN regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
          THEN TRY_STRPTIME(ts_text, '%Y-%m-%d %H:%M:%S') END AS event_time
   FROM ev_fields

@@ -32,10 +32,23 @@ def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = T
             .csv(path))
 
 
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A small file stored as one row group is read by one task, which then also
+    parses and pre-aggregates every row alone. Large inputs span many files
+    and splits, so this never adds a shuffle to them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read dataset ``name`` of a data folder with its declared schema."""
     if fmt == "csv":
-        return read_raw_csv(spark, input_path(data_dir, name, "csv"), name)
+        return spread_if_narrow(read_raw_csv(spark, input_path(data_dir, name, "csv"), name))
     df = spark.read.format(fmt).load(input_path(data_dir, name, fmt))
     schema = INPUT_SCHEMAS[name]
-    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spread_if_narrow(df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]))

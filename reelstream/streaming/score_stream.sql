@@ -1,8 +1,8 @@
 WITH ids AS (
-  SELECT CASE WHEN regexp_full_match(regexp_replace(u, '^\s+|\s+$', '', 'g'), '[0-9]+')
-              THEN TRY_CAST(regexp_replace(u, '^\s+|\s+$', '', 'g') AS BIGINT) END AS uid,
-         CASE WHEN regexp_full_match(regexp_replace(m, '^\s+|\s+$', '', 'g'), '[0-9]+')
-              THEN TRY_CAST(regexp_replace(m, '^\s+|\s+$', '', 'g') AS BIGINT) END AS mid
+  SELECT CASE WHEN regexp_full_match(trim(u, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]+')
+              THEN TRY_CAST(trim(u, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END AS uid,
+         CASE WHEN regexp_full_match(trim(m, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '[0-9]+')
+              THEN TRY_CAST(trim(m, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS BIGINT) END AS mid
   FROM ev_fields WHERE coalesce(is_obj, false)
 )
 SELECT CAST(ids.uid AS INTEGER) AS user_id, CAST(ids.mid AS INTEGER) AS movie_id,

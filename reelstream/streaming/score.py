@@ -68,7 +68,10 @@ def start_score_stream(spark: SparkSession, source: Topic, sink: Topic, model: F
     pick up a new model or catalogue.
     """
     trigger = trigger or {"processingTime": "5 seconds"}
+    # Model and catalogue are read once and held for the whole run.
     movies = movies.select("movie_id", "title", "genres").cache()
+    model = FactorModel(model.user_factors.cache(), model.item_factors.cache(), model.rank,
+                        model.cold_start_strategy, model.user_col, model.item_col)
     decoded = score_ids(subscribe(spark, source, max_per_trigger))
     good = decoded.where(F.col("reason").isNull())
     q1 = publish_stream(as_messages(predictions(good, model, movies)), sink,

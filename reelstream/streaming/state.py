@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstream import schemas
+from reelstream.operators.keyed import keep_first
 from reelstream.operators.validate import classify_events
 from reelstream.plans.events import EVENT_COLUMNS, activity_topic
 from reelstream.plans.ingest import movies_of
-from reelstream.plans.recommend import factors_of, subset, top_movies_for_users
+from reelstream.operators.topk import CandidateMatrix
+from reelstream.plans.recommend import factors_of, subset
 from reelstream.session import new_work_dir
 from reelstream.sources.tables import KeyedTable
 from reelstream.sources.topics import Topic, subscribe
@@ -68,7 +69,6 @@ def start_event_dedup(spark: SparkSession, source: Topic, table_path: str, check
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = valid_events(batch).select(*EVENT_ROW.fieldNames())
-        from reelstream.operators.keyed import keep_first
         table.put(keep_first(rows, table.keys, table.order), batch_id)
 
     return run_batches(subscribe(spark, source), upsert, checkpoint, trigger)
@@ -141,10 +141,13 @@ def start_active_user_lists(spark: SparkSession, source: Topic, user_factors: Da
                             out_path: str, checkpoint: str, trigger: dict | None = None, k: int = 10):
     """Top-k movies for every user the first time it is active; each user's list is emitted once."""
     users = valid_events(subscribe(spark, source)).select("user_id").dropDuplicates(["user_id"])
+    # The movie matrix is collected and broadcast once per run, not once per micro-batch.
+    movies = CandidateMatrix(item_factors)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        lists = top_movies_for_users(subset(user_factors, batch, "user_id"), item_factors, k)
-        lists.write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
+        lists = movies.top_k(subset(user_factors, batch, "user_id"), k, "user_id", "movie_id")
+        lists.select("user_id", "rank", "movie_id", F.col("score").cast("float").alias("score")).write.mode(
+            "overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
 
     return run_batches(users, emit, checkpoint, trigger)
 

@@ -62,6 +62,18 @@ def parse_epoch_seconds(c: Column | str) -> Column:
     return F.when(t.rlike("^[0-9]+$") & (secs <= F.lit(MAX_EPOCH_SECONDS)), secs)
 
 
+# Earliest representable instant for epoch texts: 0001-01-01 00:00:00 UTC.
+MIN_EPOCH_SECONDS = -62135596800
+
+
+def parse_epoch_integer(c: Column | str) -> Column:
+    """Epoch seconds for any integer text (optional sign) within years 1..9999, else null."""
+    t = strip_ws(c)
+    secs = t.try_cast("bigint")
+    in_range = (secs >= F.lit(MIN_EPOCH_SECONDS)) & (secs <= F.lit(MAX_EPOCH_SECONDS))
+    return F.when(t.rlike("^[+-]?[0-9]+$") & in_range, secs)
+
+
 def epoch_to_instant(seconds: Column | str) -> Column:
     """UTC instant for epoch seconds; independent of the session time zone."""
     return F.timestamp_seconds(_col(seconds))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.functions.messages import EVENT_FIELDS, bytes_text, encode_json, message_key
-from reelstream.functions.parse import epoch_to_instant, parse_epoch_seconds
+from reelstream.functions.parse import epoch_to_instant, parse_epoch_integer
 from reelstream.functions.timefmt import epoch_to_text, utc_date
 from reelstream.operators.validate import classify_events
 from reelstream.session import new_work_dir
@@ -42,7 +42,7 @@ def event_log(raw_ratings: DataFrame, raw_tags: DataFrame) -> DataFrame:
     time is not an integer).
     """
     def events(raw: DataFrame, value_col: str, kind: str) -> DataFrame:
-        secs = parse_epoch_seconds("timestamp")
+        secs = parse_epoch_integer("timestamp")
         return raw.select(F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"),
                           F.col(value_col).cast("string").alias("value"), epoch_to_text(secs).alias("timestamp"),
                           F.lit(kind).alias("event_type"), epoch_to_instant(secs).alias("event_time"))

@@ -181,3 +181,11 @@ def test_out_of_range_values_are_rejected_not_fatal(spark):
     reasons = sorted(r.reason for r in rejected_activity(raw, spark.createDataFrame([], RAW_T)).collect())
     assert reasons == ["bad_timestamp", "bad_timestamp", "bad_user_id"]
     assert event_log(raw, spark.createDataFrame([], RAW_T)).where("event_time is null").count() == 2
+
+
+def test_event_log_formats_any_integer_time(spark):
+    raw = spark.createDataFrame([("1", "2", "3.0", "-1"), ("1", "2", "3.0", " 0"), ("1", "2", "3.0", "1.5"),
+                                 ("1", "2", "3.0", None)], RAW_R)
+    got = sorted((json.loads(r.value).get("timestamp") or "") for r in event_log(
+        raw, spark.createDataFrame([], RAW_T)).collect())
+    assert got == ["", "", "1969-12-31 23:59:59", "1970-01-01 00:00:00"]

@@ -108,8 +108,7 @@ def daily_counts(ratings: DataFrame) -> DataFrame:
 
 def running_means(ratings: DataFrame) -> DataFrame:
     """Each rating with its movie's running count and mean up to and including it."""
-    out = running_count_and_mean(ratings, "movie_id", "timestamp", "user_id", "rating",
-                                 chunk=utc_date("timestamp"))
+    out = running_count_and_mean(ratings, "movie_id", "timestamp", "user_id", "rating")
     return out.select("movie_id", "user_id", "timestamp", "rating", "seq", "running_avg")
 
 

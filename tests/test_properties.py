@@ -172,3 +172,24 @@ def test_oversized_ids_are_excluded_from_training(spark):
                                "user_id bigint, movie_id bigint, rating float")
     usable, excluded = model.trainable(df)
     assert usable.count() == 1 and excluded.count() == 2
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_running_mean_equals_a_plain_window_even_for_a_hot_key(spark, partitions):
+    from pyspark.sql import Window
+    from reelstream.operators.stats import running_count_and_mean
+
+    rng = np.random.default_rng(5)
+    # movie 1 holds most rows, with many rows in the same second
+    rows = [(1 if rng.random() < 0.6 else int(rng.integers(2, 30)), int(u), int(rng.integers(0, 50)),
+             float(rng.integers(1, 11)) / 2) for u in range(3000)]
+    df = spark.createDataFrame(rows, "movie_id bigint, user_id bigint, secs bigint, rating float").withColumn(
+        "timestamp", F.timestamp_seconds("secs")).drop("secs")
+    got = running_count_and_mean(df, "movie_id", "timestamp", "user_id", "rating", partitions=partitions)
+    w = Window.partitionBy("movie_id").orderBy("timestamp", "user_id").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("seq", F.count(F.lit(1)).over(w)).withColumn("running_avg", F.avg("rating").over(w))
+    cols = ["movie_id", "user_id", "timestamp", "rating", "seq", "running_avg"]
+    a = sorted(tuple(r) for r in got.select(*cols).collect())
+    b = sorted(tuple(r) for r in want.select(*cols).collect())
+    assert len(a) == len(b) == 3000
+    assert all(x[:5] == y[:5] and abs(x[5] - y[5]) < 1e-9 for x, y in zip(a, b))

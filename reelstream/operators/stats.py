@@ -27,11 +27,30 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
+# Largest key a single window task handles before the prefix-sum plan takes over.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+
+
 def running_count_and_mean(df: DataFrame, key: str, ts: str, tie: str, value: str,
-                           partitions: int | None = None) -> DataFrame:
+                           partitions: int | None = None, hot_key_rows: int = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Per row: position (``seq``) and running mean of ``value`` within ``key``, ordered by (ts, tie).
 
-    A distributed prefix sum that no key can skew:
+    The largest key is measured first (one aggregate, one number to the
+    driver). When every key has at most ``hot_key_rows`` rows a plain window
+    partitioned by key is used; otherwise ``prefix_running_count_and_mean``.
+    """
+    data = df.persist()
+    largest = data.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if largest <= hot_key_rows:
+        w = Window.partitionBy(key).orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, 0)
+        return (data.withColumn("seq", F.count(F.lit(1)).over(w))
+                    .withColumn("running_avg", F.avg(F.col(value).cast("double")).over(w)))
+    return prefix_running_count_and_mean(data, key, ts, tie, value, partitions)
+
+
+def prefix_running_count_and_mean(df: DataFrame, key: str, ts: str, tie: str, value: str,
+                                  partitions: int | None = None) -> DataFrame:
+    """Running count and mean as a distributed prefix sum that no key can skew:
 
     1. range-partition on (key, ts, tie); the sampled bounds cut a key that
        holds a third of all rows into a third of the partitions;

@@ -185,7 +185,8 @@ def test_running_mean_equals_a_plain_window_even_for_a_hot_key(spark, partitions
              float(rng.integers(1, 11)) / 2) for u in range(3000)]
     df = spark.createDataFrame(rows, "movie_id bigint, user_id bigint, secs bigint, rating float").withColumn(
         "timestamp", F.timestamp_seconds("secs")).drop("secs")
-    got = running_count_and_mean(df, "movie_id", "timestamp", "user_id", "rating", partitions=partitions)
+    got = running_count_and_mean(df, "movie_id", "timestamp", "user_id", "rating", partitions=partitions,
+                                 hot_key_rows=100 if partitions > 1 else 10**9)
     w = Window.partitionBy("movie_id").orderBy("timestamp", "user_id").rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("seq", F.count(F.lit(1)).over(w)).withColumn("running_avg", F.avg("rating").over(w))
     cols = ["movie_id", "user_id", "timestamp", "rating", "seq", "running_avg"]

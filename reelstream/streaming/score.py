@@ -70,7 +70,11 @@ def start_score_stream(spark: SparkSession, source: Topic, sink: Topic, model: F
     trigger = trigger or {"processingTime": "5 seconds"}
     # Model and catalogue are read once and held for the whole run.
     movies = movies.select("movie_id", "title", "genres").cache()
-    model = FactorModel(model.user_factors.cache(), model.item_factors.cache(), model.rank,
+    # User vectors are hash-partitioned by id the way the per-batch join needs them,
+    # so each micro-batch shuffles only its own records, never the cached table.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    users = model.user_factors.repartition(parts, "id").cache()
+    model = FactorModel(users, model.item_factors.cache(), model.rank,
                         model.cold_start_strategy, model.user_col, model.item_col)
     decoded = score_ids(subscribe(spark, source, max_per_trigger))
     good = decoded.where(F.col("reason").isNull())

@@ -65,6 +65,7 @@ def test_tag_with_pipe_round_trips_through_json(spark):
 
 
 def test_keyed_ratings_later_then_greater_wins(spark):
+    # Made-up raw rows for the test, with deliberately dirty values.
     raw = spark.createDataFrame([
         ("1", "10", "3.0", "100"), ("1", "10", "4.0", "200"),     # later time wins
         ("2", "10", "2.0", "300"), ("2", "10", "4.5", "300"),     # same time: greater rating wins
@@ -138,6 +139,7 @@ def test_stream_scoring_rejects_bad_records_and_keeps_duplicates(spark):
     def rec(value, offset):
         return (None, value.encode(), "activity", 0, offset, None, 0)
 
+    # Made-up records for the test, including deliberately broken JSON and bad ids.
     good = '{"user_id":"1","movie_id":"10","value":"funny","timestamp":"2024-12-20 00:00:00","event_type":"tag"}'
     recs = spark.createDataFrame([
         rec(good, 1), rec(good, 2),                                                 # delivered twice

@@ -89,7 +89,9 @@ def publish(messages: DataFrame, topic: Topic, time_col: str | None = None, mode
          .write.format("kafka").options(**topic.options).option("topic", topic.name).save())
         return
     recs = to_records(messages, topic, time_col)
-    recs = recs.repartition(topic.partitions, "partition").sortWithinPartitions("partition", "timestamp")
+    # Each file is written in time order; offsets follow file order, so they also
+    # rise with time within every topic partition the file holds.
+    recs = recs.repartition(topic.partitions, "partition").sortWithinPartitions("timestamp")
     recs = recs.withColumn("offset", F.monotonically_increasing_id())
     recs.select([f.name for f in schemas.TOPIC.fields]).write.mode(mode).parquet(topic.path)
 

@@ -194,3 +194,19 @@ def test_running_mean_equals_a_plain_window_even_for_a_hot_key(spark, partitions
     b = sorted(tuple(r) for r in want.select(*cols).collect())
     assert len(a) == len(b) == 3000
     assert all(x[:5] == y[:5] and abs(x[5] - y[5]) < 1e-9 for x, y in zip(a, b))
+
+
+def test_backfill_files_are_time_ordered_and_offsets_rise(spark, sf0001, tmp_path):
+    from reelstream.plans.events import run_backfill_event_log
+    from reelstream.sources.topics import read_topic
+
+    topic = Topic("activity", str(tmp_path / "topic"), partitions=3)
+    run_backfill_event_log(spark, sf0001, topic)
+    recs = read_topic(spark, topic).withColumn("file", F.input_file_name()).toPandas()
+    for _, f in recs.groupby("file"):
+        ts = f.sort_values("offset")["timestamp"]
+        assert ts.dropna().is_monotonic_increasing
+    for _, p in recs.groupby("partition"):
+        p = p.sort_values("offset")
+        assert p["timestamp"].dropna().is_monotonic_increasing
+    assert len(recs) == read_input(spark, sf0001, "ratings").count() + read_input(spark, sf0001, "tags").count()

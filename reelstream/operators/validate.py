@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from reelstream.functions.parse import (HALF_STAR_TEXTS, epoch_to_instant, parse_epoch_seconds, parse_half_star,
                                         parse_id, parse_utc_datetime)
 from reelstream.functions.messages import EVENT_SCHEMA, bytes_text, decode_json, is_json_object
-from reelstream.functions.checks import first_failure
+from reelstream.functions.checks import evaluate_once, first_failure
 
 
 def classify_ratings(raw: DataFrame) -> DataFrame:
     """Raw rating rows with parsed ``user_id, movie_id, rating, timestamp`` and ``reason``."""
-    df = raw.select(
-        F.col("userId"), F.col("movieId"), F.col("rating").alias("rating_text"), F.col("timestamp").alias("time_text"),
-        parse_id("userId").alias("user_id"), parse_id("movieId").alias("movie_id"),
-        parse_half_star("rating").alias("rating"), parse_epoch_seconds("timestamp").alias("_secs"))
+    df = evaluate_once(
+        raw.select(F.col("userId"), F.col("movieId"), F.col("rating").alias("rating_text"),
+                   F.col("timestamp").alias("time_text")),
+        user_id=parse_id("userId"), movie_id=parse_id("movieId"),
+        rating=parse_half_star("rating_text"), _secs=parse_epoch_seconds("time_text"))
     reason = first_failure([
         (F.col("user_id").isNotNull(), "bad_user_id"),
         (F.col("movie_id").isNotNull(), "bad_movie_id"),
@@ -33,10 +34,9 @@ def classify_ratings(raw: DataFrame) -> DataFrame:
 
 def classify_tags(raw: DataFrame) -> DataFrame:
     """Raw tag rows with parsed ``user_id, movie_id, tag, timestamp`` and ``reason``."""
-    df = raw.select(
-        F.col("userId"), F.col("movieId"), F.col("tag"), F.col("timestamp").alias("time_text"),
-        parse_id("userId").alias("user_id"), parse_id("movieId").alias("movie_id"),
-        parse_epoch_seconds("timestamp").alias("_secs"))
+    df = evaluate_once(
+        raw.select(F.col("userId"), F.col("movieId"), F.col("tag"), F.col("timestamp").alias("time_text")),
+        user_id=parse_id("userId"), movie_id=parse_id("movieId"), _secs=parse_epoch_seconds("time_text"))
     reason = first_failure([
         (F.col("user_id").isNotNull(), "bad_user_id"),
         (F.col("movie_id").isNotNull(), "bad_movie_id"),
@@ -56,13 +56,12 @@ def classify_events(topic: DataFrame) -> DataFrame:
     df = topic.select(
         F.col("partition"), F.col("offset"), F.col("timestamp").alias("arrival"),
         text.alias("value_text"))
-    df = df.withColumn("_obj", is_json_object("value_text")).withColumn(
-        "_e", decode_json("value_text", EVENT_SCHEMA))
-    df = df.select(
-        "partition", "offset", "arrival", "value_text", "_obj",
-        parse_id("_e.user_id").alias("user_id"), parse_id("_e.movie_id").alias("movie_id"),
-        F.col("_e.value").alias("value"), parse_utc_datetime("_e.timestamp").alias("event_time"),
-        F.col("_e.event_type").alias("event_type"))
+    df = evaluate_once(df, _obj=is_json_object("value_text"), _e=decode_json("value_text", EVENT_SCHEMA))
+    df = evaluate_once(
+        df.select("partition", "offset", "arrival", "value_text", "_obj", "_e"),
+        user_id=parse_id("_e.user_id"), movie_id=parse_id("_e.movie_id"),
+        value=F.col("_e.value"), event_time=parse_utc_datetime("_e.timestamp"),
+        event_type=F.col("_e.event_type")).drop("_e")
     # A rate value must be one of the half-step texts exactly; a tag value any non-null text.
     value_ok = F.when(F.col("event_type") == "rate", F.col("value").isin(HALF_STAR_TEXTS)).otherwise(
         F.col("value").isNotNull())

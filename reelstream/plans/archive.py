@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstream.functions.checks import first_failure
+from reelstream.functions.checks import evaluate_once, first_failure
 from reelstream.functions.messages import PREDICTION_SCHEMA, bytes_text, decode_json, is_json_object
 from reelstream.functions.timefmt import day_label
 from reelstream.plans.events import prediction_topic
@@ -21,14 +21,14 @@ ARCHIVE_COLUMNS = ["day", "partition", "offset", "user_id", "movie_id", "predict
 
 def classify_predictions(records: DataFrame) -> DataFrame:
     """Prediction records decoded, with arrival, archive day and a ``reason`` for undecodable ones."""
-    text = bytes_text("value")
-    p = decode_json(text, PREDICTION_SCHEMA)
-    reason = first_failure([(is_json_object(text) & p.isNotNull(), "bad_json")])
-    return records.select(
-        day_label("timestamp").alias("day"), "partition", "offset", F.col("timestamp").alias("arrival"),
-        text.alias("value_text"), p["user_id"].alias("user_id"), p["movie_id"].alias("movie_id"),
-        p["prediction"].alias("prediction"), p["title"].alias("title"), p["genres"].alias("genres"),
-        reason.alias("reason"))
+    df = records.select(day_label("timestamp").alias("day"), "partition", "offset",
+                        F.col("timestamp").alias("arrival"), bytes_text("value").alias("value_text"))
+    df = evaluate_once(df, _obj=is_json_object("value_text"), _p=decode_json("value_text", PREDICTION_SCHEMA))
+    reason = first_failure([(F.col("_obj") & F.col("_p").isNotNull(), "bad_json")])
+    return df.select(
+        "day", "partition", "offset", "arrival", "value_text", F.col("_p.user_id").alias("user_id"),
+        F.col("_p.movie_id").alias("movie_id"), F.col("_p.prediction").alias("prediction"),
+        F.col("_p.title").alias("title"), F.col("_p.genres").alias("genres"), reason.alias("reason"))
 
 
 def archived_rows(records: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelstream.functions.messages import EVENT_SCHEMA, PREDICTION_SCHEMA, bytes_text, decode_json, encode_json, is_json_object, message_key
 from reelstream.functions.parse import fits_int32, parse_id
-from reelstream.functions.checks import first_failure
+from reelstream.functions.checks import evaluate_once, first_failure
 from reelstream.operators.factor_model import FactorModel
 from reelstream.plans.events import activity_topic
 from reelstream.plans.ingest import movies_of
@@ -32,16 +32,17 @@ PREDICTION_FIELDS = ["user_id", "movie_id", "prediction", "title", "genres"]
 
 def score_ids(records: DataFrame) -> DataFrame:
     """Decode records to (user_id int, movie_id int) with a ``reason`` for records that cannot be scored."""
-    text = bytes_text("value")
-    e = decode_json(text, EVENT_SCHEMA)
-    uid, mid = parse_id(e["user_id"]), parse_id(e["movie_id"])
+    df = records.select("partition", "offset", bytes_text("value").alias("value_text"))
+    df = evaluate_once(df, _obj=is_json_object("value_text"), _e=decode_json("value_text", EVENT_SCHEMA))
+    df = evaluate_once(df, _u=parse_id("_e.user_id"), _m=parse_id("_e.movie_id"))
+    uid, mid = F.col("_u"), F.col("_m")
     reason = first_failure([
-        (is_json_object(text), "bad_json"),
+        (F.col("_obj"), "bad_json"),
         (uid.isNotNull() & fits_int32(uid), "bad_user_id"),
         (mid.isNotNull() & fits_int32(mid), "bad_movie_id"),
     ])
-    return records.select("partition", "offset", text.alias("value_text"), uid.try_cast("int").alias("user_id"),
-                          mid.try_cast("int").alias("movie_id"), reason.alias("reason"))
+    return df.select("partition", "offset", "value_text", uid.try_cast("int").alias("user_id"),
+                     mid.try_cast("int").alias("movie_id"), reason.alias("reason"))
 
 
 def predictions(decoded: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:

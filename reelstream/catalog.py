@@ -62,6 +62,7 @@ QUERIES = {
         "rerating_history": quality.rerating_history,
         "live_prediction_error": quality.live_prediction_error,
         "approx_heavy_hitter_movies": quality.approx_heavy_hitter_movies,
+    "stream_scoring_coverage": quality.stream_scoring_coverage,
         "score_stream": score.score_stream,
         "archive_predictions": archive_stream.archive_predictions,
         "stream_to_tables": tables.stream_to_tables,

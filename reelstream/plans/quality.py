@@ -87,6 +87,32 @@ def heavy_hitters(raw_ratings: DataFrame, support: float = 0.001) -> DataFrame:
     return counts.where(F.col("est_count") > F.lit(support * total))
 
 
+def scoring_coverage(records: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
+                     movies: DataFrame) -> DataFrame:
+    """Where the live scoring stream's records go, per UTC arrival day.
+
+    Every activity record lands in exactly one bucket: rejected (undecodable or
+    ids outside [1, 2^31)), cold (user or movie without factors), uncatalogued
+    (movie missing from the catalogue) or scored. The buckets add up to the
+    day's records, which makes the silent drops of the stream visible.
+    """
+    from reelstream.streaming.score import score_ids
+
+    ids = score_ids(records).select("arrival", F.col("user_id").cast("long").alias("user_id"),
+                                    F.col("movie_id").cast("long").alias("movie_id"), "reason")
+    users = user_factors.select(F.col("id").alias("user_id"), F.lit(True).alias("_u"))
+    items = item_factors.select(F.col("id").alias("movie_id"), F.lit(True).alias("_i"))
+    cat = movies.select("movie_id", F.lit(True).alias("_c"))
+    j = ids.join(users, "user_id", "left").join(items, "movie_id", "left").join(cat, "movie_id", "left")
+    rejected = F.col("reason").isNotNull()
+    cold = ~rejected & (F.col("_u").isNull() | F.col("_i").isNull())
+    uncatalogued = ~rejected & ~cold & F.col("_c").isNull()
+    return j.groupBy(utc_date("arrival").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_if(rejected).alias("n_rejected"),
+        F.count_if(cold).alias("n_cold"), F.count_if(uncatalogued).alias("n_uncatalogued"),
+        F.count_if(~rejected & ~cold & ~uncatalogued).alias("n_scored"))
+
+
 # ---------------------------------------------------------------- runners over a data folder
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +142,10 @@ def live_prediction_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_hitter_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitters(read_input(spark, data_dir, "ratings"))
+
+
+def stream_scoring_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelstream.plans.recommend import factors_of
+
+    uf, itf = factors_of(spark, data_dir)
+    return scoring_coverage(read_topic(spark, activity_topic(data_dir)), uf, itf, movies_of(spark, data_dir))

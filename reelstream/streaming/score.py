@@ -32,7 +32,8 @@ PREDICTION_FIELDS = ["user_id", "movie_id", "prediction", "title", "genres"]
 
 def score_ids(records: DataFrame) -> DataFrame:
     """Decode records to (user_id int, movie_id int) with a ``reason`` for records that cannot be scored."""
-    df = records.select("partition", "offset", bytes_text("value").alias("value_text"))
+    df = records.select("partition", "offset", F.col("timestamp").alias("arrival"),
+                        bytes_text("value").alias("value_text"))
     df = evaluate_once(df, _obj=is_json_object("value_text"), _e=decode_json("value_text", EVENT_SCHEMA))
     df = evaluate_once(df, _u=parse_id("_e.user_id"), _m=parse_id("_e.movie_id"))
     uid, mid = F.col("_u"), F.col("_m")
@@ -41,7 +42,7 @@ def score_ids(records: DataFrame) -> DataFrame:
         (uid.isNotNull() & fits_int32(uid), "bad_user_id"),
         (mid.isNotNull() & fits_int32(mid), "bad_movie_id"),
     ])
-    return df.select("partition", "offset", "value_text", uid.try_cast("int").alias("user_id"),
+    return df.select("partition", "offset", "arrival", "value_text", uid.try_cast("int").alias("user_id"),
                      mid.try_cast("int").alias("movie_id"), reason.alias("reason"))
 
 

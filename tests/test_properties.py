@@ -210,3 +210,15 @@ def test_backfill_files_are_time_ordered_and_offsets_rise(spark, sf0001, tmp_pat
         p = p.sort_values("offset")
         assert p["timestamp"].dropna().is_monotonic_increasing
     assert len(recs) == read_input(spark, sf0001, "ratings").count() + read_input(spark, sf0001, "tags").count()
+
+
+def test_scoring_coverage_accounts_for_every_record(spark, sf001):
+    from reelstream.plans.events import activity_topic
+    from reelstream.sources.topics import read_topic
+    from reelstream.streaming.score import score_stream
+
+    cov = quality.stream_scoring_coverage(spark, sf001).toPandas()
+    parts = cov[["n_rejected", "n_cold", "n_uncatalogued", "n_scored"]].sum(axis=1)
+    assert (parts == cov["n_records"]).all()
+    assert cov["n_records"].sum() == read_topic(spark, activity_topic(sf001)).count()
+    assert cov["n_scored"].sum() == score_stream(spark, sf001).count()

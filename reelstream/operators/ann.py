@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from reelstream.functions.shipping import ship_by_value
 from reelstream.operators.stats import top_n_per_group
-from reelstream.operators.topk import _matrix, _score_block, _sorted_candidates
+from reelstream.operators.topk import _matrix, _score_block, _sorted_candidates, top_k_dot
 
 ship_by_value(__name__)
 
@@ -35,18 +35,27 @@ def _unit(features: str = "f"):
     return F.transform(features, lambda x: x / norm)
 
 
+# Below this many vectors an exact search costs less than building the index.
+EXACT_BELOW = 50_000
+
+
 def approx_top_k_cosine(items: DataFrame, k: int, *, out_query: str = "movie_id", out_cand: str = "other_movie_id",
                         n_clusters: int | None = None, n_probe: int | None = None, block_rows: int = 20_000,
-                        seed: int = 42) -> DataFrame:
+                        seed: int = 42, exact_below: int = EXACT_BELOW) -> DataFrame:
     """For each item, up to k other items of highest cosine among probed clusters.
 
     ``items`` has ``id`` and ``features``; zero-length vectors take part in no
-    pair. Returns (out_query, rank, out_cand, score double).
+    pair. Catalogues with fewer than ``exact_below`` vectors are searched
+    exactly, which is cheaper at that size. Returns (out_query, rank,
+    out_cand, score double).
     """
     spark = items.sparkSession
     base = items.select(F.col("id").cast("long").alias("id"), F.col("features").cast("array<double>").alias("f"))
     base = base.where(F.aggregate("f", F.lit(0.0), lambda acc, x: acc + x * x) > 0)
     n = base.count()
+    if n < exact_below:
+        exact = base.select("id", F.col("f").alias("features"))
+        return top_k_dot(exact, exact, k, out_query=out_query, out_cand=out_cand, cosine=True, exclude_self=True)
     if n_clusters is None:
         n_clusters = max(1, int(round(math.sqrt(n))))
     n_clusters = max(1, min(n_clusters, n))

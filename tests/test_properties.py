@@ -61,7 +61,7 @@ def test_blocked_cosine_excluding_self_equals_brute_force(spark):
 def test_approx_similar_movies_recall_and_exact_scores(spark, sf001):
     itf = read_input(spark, sf001, "item_factors")
     exact = recommend.similar_items(itf).toPandas()
-    approx = recommend.approx_similar_items(itf).toPandas()
+    approx = recommend.approx_similar_items(itf, exact_below=0).toPandas()    # force the index
     m = exact.merge(approx, on=["movie_id", "other_movie_id"], how="inner", suffixes=("", "_a"))
     assert len(m) / len(exact) >= 0.9
     assert (m["cosine"] - m["cosine_a"]).abs().max() < 1e-6

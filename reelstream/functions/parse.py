@@ -40,11 +40,6 @@ def parse_id(c: Column | str) -> Column:
     return F.when(t.rlike("^[0-9]+$") & (as_long >= 1), as_long)
 
 
-def parse_optional_id(c: Column | str) -> Column:
-    """Like ``parse_id`` but meant for optional columns: '' and null give null."""
-    return parse_id(c)
-
-
 def parse_half_star(c: Column | str) -> Column:
     """Rating as float when the trimmed text is one of 0.5, 1.0, ..., 5.0, else null."""
     t = strip_ws(c)

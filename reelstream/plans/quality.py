@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reelstream.functions.timefmt import utc_date
 from reelstream.operators.keyed import keep_latest
 from reelstream.operators.validate import classify_events, classify_ratings, classify_tags
-from reelstream.plans.archive import archived_predictions_of
 from reelstream.plans.events import activity_topic, decoded_events, prediction_topic
 from reelstream.plans.ingest import links_of, movies_of, ratings_of, tags_of
 from reelstream.sources.files import read_input

@@ -19,10 +19,6 @@ from reelstream.operators.keyed import keep_first, keep_latest
 from reelstream.sources import fs
 
 
-class TableExistsError(RuntimeError):
-    pass
-
-
 def write_table(df: DataFrame, path: str, overwrite: bool = False, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as Parquet; fail when the folder exists unless ``overwrite``."""
     writer = df.write.mode("overwrite" if overwrite else "errorifexists")

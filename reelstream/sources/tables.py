@@ -5,6 +5,11 @@ applies the keyed upsert, so the newest version of each key wins no matter in
 which load it sits. Writing a load under an existing label replaces that load
 (idempotent replays), and no write ever rewrites files another reader may be
 scanning. ``compact`` folds all loads into a new table folder.
+
+Streams label loads with their micro-batch id. ``snapshot(n)`` writes the
+resolved table as ``load=snap-<n>``; reads then take the newest snapshot and
+only the numbered loads after it (plus any named loads), so a long-running
+stream does not make every read scan every micro-batch ever written.
 """
 
 from __future__ import annotations
@@ -46,14 +51,37 @@ class KeyedTable:
     def loads(self, spark: SparkSession) -> list[str]:
         return [n for n in fs.list_children(spark, self.path) if n.startswith("load=")]
 
+    def live_loads(self, spark: SparkSession) -> list[str]:
+        """Loads a read must scan: the newest snapshot, later numbered loads and named loads."""
+        names = self.loads(spark)
+        snaps = [int(n[len("load=snap-"):]) for n in names if n.startswith("load=snap-")]
+        latest = max(snaps) if snaps else None
+        keep = []
+        for n in names:
+            label = n[len("load="):]
+            if label.startswith("snap-"):
+                if int(label[len("snap-"):]) == latest:
+                    keep.append(n)
+            elif label.isdigit():
+                if latest is None or int(label) > latest:
+                    keep.append(n)
+            else:
+                keep.append(n)
+        return keep
+
     def read_raw(self, spark: SparkSession) -> DataFrame:
-        """All stored versions, before the keyed upsert."""
-        if not self.loads(spark):
+        """All stored versions a read needs, before the keyed upsert."""
+        live = self.live_loads(spark)
+        if not live:
             return spark.createDataFrame([], self.schema)
-        df = (spark.read.schema(self.schema).option("basePath", self.path)
-              .parquet(os.path.join(self.path, "load=*")))
+        paths = [os.path.join(self.path, n) for n in live]
+        df = spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return df.select(*[f.name for f in self.schema.fields])
 
+    def snapshot(self, spark: SparkSession, batch_id: int) -> None:
+        """Write the resolved table as snapshot ``batch_id``; later reads start from it."""
+        self.put(self.read(spark), f"snap-{batch_id}")
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: one row per key, newest version winning."""
         pick = keep_first if self.earliest_wins else keep_latest

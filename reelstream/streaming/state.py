@@ -25,7 +25,7 @@ from reelstream.session import new_work_dir
 from reelstream.sources.tables import KeyedTable
 from reelstream.sources.topics import Topic, subscribe
 from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish, run_batches
-from reelstream.streaming.tables import rating_events
+from reelstream.streaming.tables import SNAPSHOT_EVERY, rating_events, snapshot_due
 
 EVENT_ROW = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -70,6 +70,8 @@ def start_event_dedup(spark: SparkSession, source: Topic, table_path: str, check
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = valid_events(batch).select(*EVENT_ROW.fieldNames())
         table.put(keep_first(rows, table.keys, table.order), batch_id)
+        if snapshot_due(batch_id, SNAPSHOT_EVERY):
+            table.snapshot(spark, batch_id)
 
     return run_batches(subscribe(spark, source), upsert, checkpoint, trigger)
 
@@ -92,6 +94,8 @@ def start_user_activity_counts(spark: SparkSession, source: Topic, table_path: s
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.put(batch.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
+        if snapshot_due(batch_id, SNAPSHOT_EVERY):
+            table.snapshot(spark, batch_id)
 
     return run_batches(counts, upsert, checkpoint, trigger, output_mode="update")
 
@@ -101,9 +105,16 @@ def arrival_counts_table(path: str) -> KeyedTable:
 
 
 def start_arrival_counts(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
-                         trigger: dict | None = None, width: str = "10 minutes"):
-    """Records per arrival window and kind (event type, or 'rejected'), updated per batch."""
+                         trigger: dict | None = None, width: str = "10 minutes", lateness: str | None = "1 day"):
+    """Records per arrival window and kind (event type, or 'rejected'), updated per batch.
+
+    Arrival is broker time, which only moves forward within a partition, so a
+    watermark of ``lateness`` on it lets Spark drop the state of windows no
+    partition can still add to. ``None`` keeps every window's state.
+    """
     c = classify_events(subscribe(spark, source))
+    if lateness:
+        c = c.withWatermark("arrival", lateness)
     kind = F.when(F.col("reason").isNull(), F.col("event_type")).otherwise(F.lit("rejected"))
     counts = c.groupBy(F.window("arrival", width).alias("w"), kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("n_records")).select(F.col("w.start").alias("window_start"), "kind", "n_records")
@@ -111,6 +122,8 @@ def start_arrival_counts(spark: SparkSession, source: Topic, table_path: str, ch
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.put(batch.withColumn("version", F.lit(batch_id).cast("long")), batch_id)
+        if snapshot_due(batch_id, SNAPSHOT_EVERY):
+            table.snapshot(spark, batch_id)
 
     return run_batches(counts, upsert, checkpoint, trigger, output_mode="update")
 

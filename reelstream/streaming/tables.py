@@ -58,8 +58,16 @@ def latest_predictions_table(path: str) -> KeyedTable:
     return KeyedTable(path, LATEST_PREDICTIONS, ["user_id", "movie_id"], ["updated_at", "offset"])
 
 
+SNAPSHOT_EVERY = 100
+
+
+def snapshot_due(batch_id: int, every: int) -> bool:
+    return every > 0 and batch_id > 0 and batch_id % every == 0
+
+
 def start_stream_to_tables(spark: SparkSession, source: Topic, store_dir: str, checkpoint: str,
-                           trigger: dict | None = None, max_per_trigger: int | None = None):
+                           trigger: dict | None = None, max_per_trigger: int | None = None,
+                           snapshot_every: int = SNAPSHOT_EVERY):
     """Route valid rate and tag events into the store's ``ratings`` and ``tags`` tables."""
     ratings = ratings_table(os.path.join(store_dir, "ratings"))
     tags = tags_table(os.path.join(store_dir, "tags"))
@@ -72,18 +80,24 @@ def start_stream_to_tables(spark: SparkSession, source: Topic, store_dir: str, c
         tags.put(keep_latest(tag_events(valid), tags.keys, tags.order), batch_id)
         rejected.put(classified.where(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames()), batch_id)
         classified.unpersist()
+        if snapshot_due(batch_id, snapshot_every):
+            ratings.snapshot(spark, batch_id)
+            tags.snapshot(spark, batch_id)
 
     return run_batches(subscribe(spark, source, max_per_trigger), upsert, checkpoint, trigger)
 
 
 def start_latest_predictions(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
-                             trigger: dict | None = None, max_per_trigger: int | None = None):
+                             trigger: dict | None = None, max_per_trigger: int | None = None,
+                             snapshot_every: int = SNAPSHOT_EVERY):
     """Keep the latest prediction per (user_id, movie_id) in a keyed table."""
     table = latest_predictions_table(table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = latest_prediction_rows(batch)
         table.put(keep_latest(rows, table.keys, table.order), batch_id)
+        if snapshot_due(batch_id, snapshot_every):
+            table.snapshot(spark, batch_id)
 
     return run_batches(subscribe(spark, source, max_per_trigger), upsert, checkpoint, trigger)
 

@@ -222,3 +222,27 @@ def test_scoring_coverage_accounts_for_every_record(spark, sf001):
     assert (parts == cov["n_records"]).all()
     assert cov["n_records"].sum() == read_topic(spark, activity_topic(sf001)).count()
     assert cov["n_scored"].sum() == score_stream(spark, sf001).count()
+
+
+def test_keyed_table_snapshots_keep_reads_equal(spark, tmp_path):
+    from reelstream.sources.tables import KeyedTable
+    from reelstream.schemas import RATINGS
+
+    table = KeyedTable(str(tmp_path / "t"), RATINGS, ["user_id", "movie_id"], ["timestamp", "rating"])
+    full = []
+    for b in range(1, 6):
+        rows = [(u, 1, float(b % 5 + 1) / 2, b * 100 + u) for u in range(b)]
+        full += rows
+        df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating float, s bigint").select(
+            "user_id", "movie_id", "rating", F.timestamp_seconds("s").alias("timestamp"))
+        table.put(df, b)
+        if b % 2 == 0:
+            table.snapshot(spark, b)
+    assert table.live_loads(spark) == ["load=5", "load=snap-4"] or sorted(table.live_loads(spark)) == [
+        "load=5", "load=snap-4"]
+    latest = {}
+    for u, m, r, s in full:
+        if (u, m) not in latest or (s, r) > latest[(u, m)]:
+            latest[(u, m)] = (s, r)
+    got = {(r.user_id, r.movie_id): (int(r.timestamp.timestamp()), r.rating) for r in table.read(spark).collect()}
+    assert got == latest

@@ -246,3 +246,21 @@ def test_keyed_table_snapshots_keep_reads_equal(spark, tmp_path):
             latest[(u, m)] = (s, r)
     got = {(r.user_id, r.movie_id): (int(r.timestamp.timestamp()), r.rating) for r in table.read(spark).collect()}
     assert got == latest
+
+
+def test_many_micro_batches_with_snapshots_equal_batch(spark, sf0001, tmp_path):
+    from reelstream.operators.keyed import keep_latest
+    from reelstream.streaming.tables import rating_events
+
+    records = read_input(spark, sf0001, "activity_topic")
+    topic_dir = str(tmp_path / "topic")
+    records.repartition(4).write.parquet(topic_dir)          # four files, one per micro-batch
+    store = str(tmp_path / "store")
+    q = start_stream_to_tables(spark, Topic("activity", topic_dir), store, str(tmp_path / "ckpt"), CATCH_UP,
+                               max_per_trigger=1, snapshot_every=2)
+    finish(q)
+    table = ratings_table(os.path.join(store, "ratings"))
+    assert any(n.startswith("load=snap-") for n in table.loads(spark))
+    got = sorted(tuple(r) for r in table.read(spark).collect())
+    batch = keep_latest(rating_events(decoded_events(records)), ["user_id", "movie_id"], ["timestamp", "rating"])
+    assert got == sorted(tuple(r) for r in batch.collect())

@@ -63,6 +63,7 @@ QUERIES = {
         "live_prediction_error": quality.live_prediction_error,
         "approx_heavy_hitter_movies": quality.approx_heavy_hitter_movies,
     "stream_scoring_coverage": quality.stream_scoring_coverage,
+    "user_taste_profile": analytics.user_taste_profile,
         "score_stream": score.score_stream,
         "archive_predictions": archive_stream.archive_predictions,
         "stream_to_tables": tables.stream_to_tables,

@@ -141,6 +141,22 @@ def activity_documents(ratings: DataFrame, tags: DataFrame, movies: DataFrame) -
         "user_id", "movie_id", "title", "genres", "rating", "rating_time", "tag", "tag_time")
 
 
+def taste_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per (user, genre): ratings given, mean rating, and the user's mean over all genres.
+
+    A rating counts once for each genre of its movie; uncatalogued movies count
+    nowhere. ``lift`` = genre mean minus the user's overall mean shows which
+    genres a user rates above their own habit, which is how a top-k list can
+    be explained to them.
+    """
+    j = ratings.select("user_id", "movie_id", "rating").join(_movie_genres(movies), "movie_id")
+    per_genre = j.groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("n_ratings"),
+                                                  F.avg("rating").alias("avg_rating"))
+    overall = ratings.groupBy("user_id").agg(F.avg("rating").alias("user_avg"))
+    return per_genre.join(overall, "user_id").select(
+        "user_id", "genre", "n_ratings", "avg_rating", (F.col("avg_rating") - F.col("user_avg")).alias("lift"))
+
+
 def distinct_rated_ids(ratings: DataFrame) -> DataFrame:
     users = ratings.select(F.lit("user").alias("kind"), F.col("user_id").alias("id")).distinct()
     items = ratings.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id")).distinct()
@@ -215,6 +231,10 @@ def distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct_rated_ids(ratings_of(spark, data_dir))
 
 
+def user_taste_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return taste_profile(ratings_of(spark, data_dir), movies_of(spark, data_dir))
+
+
 def approx_distinct_raters_per_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_genre_raters(ratings_of(spark, data_dir), movies_of(spark, data_dir))
 

@@ -134,12 +134,15 @@ def start_genre_windows(spark: SparkSession, source: Topic, movies: DataFrame, o
                         trigger: dict | None = None, width: str = "1 day", lateness: str = "2 days"):
     """Mean event rating per genre per event-time window, emitted once the watermark closes it.
 
-    Events later than ``lateness`` behind the newest event time are dropped,
-    which bounds the state to the open windows.
+    Redelivered copies of an event count once. Events later than ``lateness``
+    behind the newest event time are dropped, which bounds the state to the
+    open windows.
     """
-    rates = rating_events(valid_events(subscribe(spark, source)))
+    rates = rating_events(valid_events(subscribe(spark, source))).withWatermark("timestamp", lateness)
+    # A redelivered event is the same rating: keep one copy while its window can still change.
+    rates = rates.dropDuplicatesWithinWatermark(["user_id", "movie_id", "rating", "timestamp"])
     mg = movies.select("movie_id", F.explode("genres").alias("genre"))
-    j = rates.join(mg, "movie_id").withWatermark("timestamp", lateness)
+    j = rates.join(mg, "movie_id")
     agg = j.groupBy(F.window("timestamp", width).alias("w"), "genre").agg(
         F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings"))
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

@@ -264,3 +264,20 @@ def test_many_micro_batches_with_snapshots_equal_batch(spark, sf0001, tmp_path):
     got = sorted(tuple(r) for r in table.read(spark).collect())
     batch = keep_latest(rating_events(decoded_events(records)), ["user_id", "movie_id"], ["timestamp", "rating"])
     assert got == sorted(tuple(r) for r in batch.collect())
+
+
+def test_live_genre_windows_close_by_watermark_and_ignore_redeliveries(spark, sf001):
+    from reelstream.functions.timefmt import window_start
+    from reelstream.streaming.state import stream_genre_rating_windows
+    from reelstream.streaming.tables import rating_events
+
+    got = stream_genre_rating_windows(spark, sf001).toPandas()
+    assert len(got) > 0 and (got["n_ratings"] > 0).all()
+    ev = rating_events(decoded_events(read_input(spark, sf001, "activity_topic"))).distinct()
+    movies = ingest.movies_of(spark, sf001).select("movie_id", F.explode("genres").alias("genre"))
+    batch = (ev.join(movies, "movie_id").groupBy(window_start("timestamp", 86400).alias("window_start"), "genre")
+             .agg(F.count(F.lit(1)).alias("n")).toPandas())
+    m = got.merge(batch, on=["window_start", "genre"], how="left")
+    # Closed windows never count more ratings than the distinct events of that window.
+    assert m["n"].notna().all() and (m["n_ratings"] <= m["n"]).all()
+    assert (m["n_ratings"] == m["n"]).mean() > 0.9

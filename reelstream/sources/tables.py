@@ -51,10 +51,16 @@ class KeyedTable:
     def loads(self, spark: SparkSession) -> list[str]:
         return [n for n in fs.list_children(spark, self.path) if n.startswith("load=")]
 
-    def live_loads(self, spark: SparkSession) -> list[str]:
-        """Loads a read must scan: the newest snapshot, later numbered loads and named loads."""
+    def live_loads(self, spark: SparkSession, upto: int | None = None) -> list[str]:
+        """Loads a read must scan: the newest snapshot, later numbered loads and named loads.
+
+        With ``upto``, only snapshots older than ``upto`` and numbered loads up
+        to ``upto`` count, which is what snapshot ``upto`` itself is built from.
+        """
         names = self.loads(spark)
         snaps = [int(n[len("load=snap-"):]) for n in names if n.startswith("load=snap-")]
+        if upto is not None:
+            snaps = [x for x in snaps if x < upto]
         latest = max(snaps) if snaps else None
         keep = []
         for n in names:
@@ -63,15 +69,16 @@ class KeyedTable:
                 if int(label[len("snap-"):]) == latest:
                     keep.append(n)
             elif label.isdigit():
-                if latest is None or int(label) > latest:
+                after = latest is None or int(label) > latest
+                if after and (upto is None or int(label) <= upto):
                     keep.append(n)
             else:
                 keep.append(n)
         return keep
 
-    def read_raw(self, spark: SparkSession) -> DataFrame:
+    def read_raw(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """All stored versions a read needs, before the keyed upsert."""
-        live = self.live_loads(spark)
+        live = self.live_loads(spark, upto)
         if not live:
             return spark.createDataFrame([], self.schema)
         paths = [os.path.join(self.path, n) for n in live]
@@ -79,8 +86,13 @@ class KeyedTable:
         return df.select(*[f.name for f in self.schema.fields])
 
     def snapshot(self, spark: SparkSession, batch_id: int) -> None:
-        """Write the resolved table as snapshot ``batch_id``; later reads start from it."""
-        self.put(self.read(spark), f"snap-{batch_id}")
+        """Write the table as of ``batch_id`` as snapshot ``batch_id``; later reads start from it.
+
+        It is built from older snapshots and loads only, so replaying the batch
+        rewrites the snapshot without reading it.
+        """
+        pick = keep_first if self.earliest_wins else keep_latest
+        self.put(pick(self.read_raw(spark, upto=batch_id), self.keys, self.order), f"snap-{batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: one row per key, newest version winning."""

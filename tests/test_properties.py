@@ -281,3 +281,21 @@ def test_live_genre_windows_close_by_watermark_and_ignore_redeliveries(spark, sf
     # Closed windows never count more ratings than the distinct events of that window.
     assert m["n"].notna().all() and (m["n_ratings"] <= m["n"]).all()
     assert (m["n_ratings"] == m["n"]).mean() > 0.9
+
+
+def test_replayed_snapshot_rewrites_itself_safely(spark, tmp_path):
+    from reelstream.sources.tables import KeyedTable
+    from reelstream.schemas import RATINGS
+
+    table = KeyedTable(str(tmp_path / "t"), RATINGS, ["user_id", "movie_id"], ["timestamp", "rating"])
+
+    def batch(b):
+        return spark.createDataFrame([(b, 1, 3.0, b)], "user_id bigint, movie_id bigint, rating float, s bigint").select(
+            "user_id", "movie_id", "rating", F.timestamp_seconds("s").alias("timestamp"))
+
+    for b in (1, 2):
+        table.put(batch(b), b)
+    table.snapshot(spark, 2)
+    table.put(batch(2), 2)          # the batch is replayed after a failure
+    table.snapshot(spark, 2)
+    assert sorted(r.user_id for r in table.read(spark).collect()) == [1, 2]

@@ -91,7 +91,7 @@ def top_movies_for_one_user(ratings: DataFrame, user_factors: DataFrame, item_fa
     """Top k movies for one user who has ratings and a vector; no rows otherwise."""
     known = ratings.where(F.col("user_id") == user_id).select("user_id").limit(1)
     one = subset(user_factors.where(F.col("id") == user_id), known, "user_id")
-    return top_movies_for_users(one, item_factors, k, strategy="broadcast")
+    return top_movies_for_users(one, item_factors, k)
 
 
 # ---------------------------------------------------------------- runners over a data folder

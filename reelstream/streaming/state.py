@@ -19,7 +19,7 @@ from reelstream.operators.keyed import keep_first
 from reelstream.operators.validate import classify_events
 from reelstream.plans.events import EVENT_COLUMNS, activity_topic
 from reelstream.plans.ingest import movies_of
-from reelstream.operators.topk import CandidateMatrix
+from reelstream.operators.topk import DEFAULT_BROADCAST_BYTES, CandidateMatrix, top_k_dot
 from reelstream.plans.recommend import factors_of, subset
 from reelstream.session import new_work_dir
 from reelstream.sources.tables import KeyedTable
@@ -154,14 +154,23 @@ def start_genre_windows(spark: SparkSession, source: Topic, movies: DataFrame, o
 # ---------------------------------------------------------------- lists for active users
 
 def start_active_user_lists(spark: SparkSession, source: Topic, user_factors: DataFrame, item_factors: DataFrame,
-                            out_path: str, checkpoint: str, trigger: dict | None = None, k: int = 10):
+                            out_path: str, checkpoint: str, trigger: dict | None = None, k: int = 10,
+                            broadcast_bytes: int = DEFAULT_BROADCAST_BYTES):
     """Top-k movies for every user the first time it is active; each user's list is emitted once."""
     users = valid_events(subscribe(spark, source)).select("user_id").dropDuplicates(["user_id"])
-    # The movie matrix is collected and broadcast once per run, not once per micro-batch.
-    movies = CandidateMatrix(item_factors)
+    # The movie matrix is collected and broadcast once per run when it is under the
+    # broadcast bound; larger catalogues use the blocked plan in every micro-batch.
+    try:
+        movies = CandidateMatrix(item_factors, broadcast_bytes)
+    except ValueError:
+        movies = None
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        lists = movies.top_k(subset(user_factors, batch, "user_id"), k, "user_id", "movie_id")
+        users = subset(user_factors, batch, "user_id")
+        if movies is not None:
+            lists = movies.top_k(users, k, "user_id", "movie_id")
+        else:
+            lists = top_k_dot(users, item_factors, k, out_query="user_id", out_cand="movie_id", strategy="blocked")
         lists.select("user_id", "rank", "movie_id", F.col("score").cast("float").alias("score")).write.mode(
             "overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
 

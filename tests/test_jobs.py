@@ -56,3 +56,17 @@ def test_archive_is_partitioned_by_day_and_restart_safe(spark, sf0001, tmp_path)
     assert got.count() == want.count()
     assert got.select("partition", "offset").exceptAll(want.select("partition", "offset")).count() == 0
     assert got.where(F.col("day").isNull()).count() == 0
+
+
+def test_active_user_lists_fall_back_to_blocked_plan(spark, sf0001, tmp_path):
+    from reelstream.streaming.state import start_active_user_lists
+
+    uf, itf = factors_of(spark, sf0001)
+    out = {}
+    for name, limit in [("broadcast", 1 << 30), ("blocked", 1)]:
+        path = str(tmp_path / name)
+        finish(start_active_user_lists(spark, activity_topic(sf0001), uf, itf, path, str(tmp_path / f"ck-{name}"),
+                                       CATCH_UP, broadcast_bytes=limit))
+        out[name] = sorted(tuple(r) for r in spark.read.parquet(path).select(
+            "user_id", "rank", "movie_id", "score").collect())
+    assert out["broadcast"] == out["blocked"] and len(out["blocked"]) > 0

@@ -37,17 +37,21 @@ def _unit(features: str = "f"):
 
 # Below this many vectors an exact search costs less than building the index.
 EXACT_BELOW = 50_000
+# Longest probe list kept per vector for calibration.
+MAX_CALIBRATED_PROBES = 128
 
 
 def approx_top_k_cosine(items: DataFrame, k: int, *, out_query: str = "movie_id", out_cand: str = "other_movie_id",
                         n_clusters: int | None = None, n_probe: int | None = None, block_rows: int = 20_000,
-                        seed: int = 42, exact_below: int = EXACT_BELOW) -> DataFrame:
+                        seed: int = 42, exact_below: int = EXACT_BELOW, target_recall: float = 0.95,
+                        sample_queries: int = 500) -> DataFrame:
     """For each item, up to k other items of highest cosine among probed clusters.
 
     ``items`` has ``id`` and ``features``; zero-length vectors take part in no
     pair. Catalogues with fewer than ``exact_below`` vectors are searched
-    exactly, which is cheaper at that size. Returns (out_query, rank,
-    out_cand, score double).
+    exactly, which is cheaper at that size. Without ``n_probe`` the probe count
+    is calibrated to ``target_recall`` (see ``calibrate_probes``). Returns
+    (out_query, rank, out_cand, score double).
     """
     spark = items.sparkSession
     base = items.select(F.col("id").cast("long").alias("id"), F.col("features").cast("array<double>").alias("f"))
@@ -59,10 +63,8 @@ def approx_top_k_cosine(items: DataFrame, k: int, *, out_query: str = "movie_id"
     if n_clusters is None:
         n_clusters = max(1, int(round(math.sqrt(n))))
     n_clusters = max(1, min(n_clusters, n))
-    if n_probe is None:
-        # Measured on 10-factor models: 12 probes of sqrt(n) clusters recall about 97% of true neighbours.
-        n_probe = max(12, math.ceil(n_clusters / 5))
-    probe = min(n_probe, n_clusters)
+    # Probe lists are stored per vector, so calibration searches at most MAX_CALIBRATED_PROBES.
+    max_probe = min(n_probe, n_clusters) if n_probe else max(1, min(n_clusters // 2, MAX_CALIBRATED_PROBES))
     unit = base.withColumn("v", array_to_vector(_unit("f")))
     model = KMeans(k=n_clusters, seed=seed, featuresCol="v", predictionCol="own", maxIter=20).fit(unit)
     centers = np.vstack(model.clusterCenters()) if n_clusters > 0 else np.zeros((0, 0))
@@ -78,13 +80,20 @@ def approx_top_k_cosine(items: DataFrame, k: int, *, out_query: str = "movie_id"
             m = _matrix(list(b["f"]))
             u = m / np.sqrt((m * m).sum(axis=1))[:, None]
             d = c_sq[None, :] - 2.0 * (u @ c.T)
-            order = np.argsort(d, axis=1, kind="stable")[:, :probe]
+            order = np.argsort(d, axis=1, kind="stable")[:, :max_probe]
             yield pd.DataFrame({"id": b["id"], "f": b["f"], "own": order[:, 0].astype(np.int32),
                                 "probes": [row.astype(np.int32) for row in order]})
 
     assigned = base.mapInPandas(nearest_clusters, assigned_schema).persist()
+    if n_probe is None:
+        n_probe = calibrate_probes(assigned, base, k, target_recall, sample_queries, seed, max_probe)
+        if n_probe is None:
+            exact = base.select("id", F.col("f").alias("features"))
+            return top_k_dot(exact, exact, k, out_query=out_query, out_cand=out_cand, cosine=True, exclude_self=True)
+    probe = min(n_probe, n_clusters)
     cand = assigned.select("id", "f", F.col("own").alias("cluster"))
-    qry = assigned.select(F.col("id").alias("qid"), F.col("f").alias("qf"), F.explode("probes").alias("cluster"))
+    qry = assigned.select(F.col("id").alias("qid"), F.col("f").alias("qf"),
+                          F.explode(F.slice("probes", 1, probe)).alias("cluster"))
     # One row per cluster: its size on each side decides how finely it is cut.
     sizes = (cand.groupBy("cluster").agg(F.count(F.lit(1)).alias("nc"))
              .join(qry.groupBy("cluster").agg(F.count(F.lit(1)).alias("nq")), "cluster", "full")
@@ -114,3 +123,35 @@ def approx_top_k_cosine(items: DataFrame, k: int, *, out_query: str = "movie_id"
     partial = qry_b.groupBy(*keys).cogroup(cand_b.groupBy(*keys)).applyInPandas(search, schema)
     merged = top_n_per_group(partial.drop("rank"), [out_query], [F.desc("score"), F.asc(out_cand)], k)
     return merged.select(out_query, F.col("rank").cast("int"), out_cand, "score")
+
+
+def calibrate_probes(assigned: DataFrame, base: DataFrame, k: int, target_recall: float, sample_queries: int,
+                     seed: int, max_probe: int) -> int | None:
+    """Smallest probe count whose recall on a query sample reaches ``target_recall``.
+
+    Exact neighbours are computed for a seeded sample of about
+    ``sample_queries`` vectors. A true neighbour is found with p probes exactly
+    when its own cluster is among the query's first p clusters, so recall for
+    every p comes from one join and one small aggregate (a row per probe
+    position). Returns None when ``max_probe`` probes fall short; the caller
+    then searches exactly rather than return lists below the target.
+    """
+    n = base.count()
+    fraction = min(1.0, sample_queries / max(n, 1))
+    sample = base.sample(fraction=fraction, seed=seed).select("id", F.col("f").alias("features"))
+    everything = base.select("id", F.col("f").alias("features"))
+    truth = top_k_dot(sample, everything, k, out_query="qid", out_cand="cid", cosine=True, exclude_self=True)
+    probes = assigned.select(F.col("id").alias("qid"), "probes")
+    owners = assigned.select(F.col("id").alias("cid"), F.col("own").alias("cluster"))
+    found_at = (truth.join(probes, "qid").join(owners, "cid")
+                .select(F.array_position("probes", F.col("cluster")).alias("pos")))
+    hist = {r["pos"]: r["n"] for r in found_at.groupBy("pos").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(hist.values())
+    if total == 0:
+        return 1
+    found = 0
+    for p in range(1, max_probe + 1):
+        found += hist.get(p, 0)
+        if found / total >= target_recall:
+            return p
+    return None

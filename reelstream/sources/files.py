@@ -22,12 +22,13 @@ def input_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
 def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
     """Read a raw CSV file with one header row and double-quote escaping.
 
-    Every column stays text. ``multi_line`` lets quoted fields hold newlines (tag
+    Every column stays text, surrounding spaces included. ``multi_line`` lets quoted fields hold newlines (tag
     text does); switch it off for files known to be single-line so that Spark
     can split them across tasks.
     """
     return (spark.read.schema(RAW_SCHEMAS[name])
             .option("header", "true").option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE")
             .csv(path))
 

@@ -70,3 +70,22 @@ def test_active_user_lists_fall_back_to_blocked_plan(spark, sf0001, tmp_path):
         out[name] = sorted(tuple(r) for r in spark.read.parquet(path).select(
             "user_id", "rank", "movie_id", "score").collect())
     assert out["broadcast"] == out["blocked"] and len(out["blocked"]) > 0
+
+
+def test_csv_inputs_load_like_parquet_inputs(spark, sf0001, tmp_path):
+    from reelstream.plans.ingest import catalogue, keyed_ratings, keyed_tags
+
+    csv_dir = str(tmp_path / "csv")
+    for name in ["ratings", "tags", "movies"]:
+        df = read_input(spark, sf0001, name)
+        # Spark's CSV writer quotes fields with quotes, separators and line breaks (tags have all three).
+        (df.coalesce(1).write.option("header", "true").option("quote", '"').option("escape", '"')
+         .option("quoteAll", "true").option("ignoreLeadingWhiteSpace", "false")
+         .option("ignoreTrailingWhiteSpace", "false").csv(os.path.join(tmp_path, f"{name}_dir")))
+        part = [f for f in os.listdir(tmp_path / f"{name}_dir") if f.endswith(".csv")][0]
+        os.makedirs(csv_dir, exist_ok=True)
+        os.rename(tmp_path / f"{name}_dir" / part, os.path.join(csv_dir, f"{name}.csv"))
+    for fn, name in [(keyed_ratings, "ratings"), (keyed_tags, "tags"), (catalogue, "movies")]:
+        a = fn(read_input(spark, sf0001, name))
+        b = fn(read_input(spark, csv_dir, name, fmt="csv"))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name

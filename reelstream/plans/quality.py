@@ -80,12 +80,13 @@ def heavy_hitters(raw_ratings: DataFrame, support: float = 0.001) -> DataFrame:
     """Movie ids (as text) whose raw row count exceeds ``support`` of all rows.
 
     Counts are combined map-side, so one pass over the raw rows leaves one
-    partial count per movie per task; the total is the sum of those counts.
+    partial count per movie per task; the total is the sum of those counts,
+    computed as a scalar subquery in the same plan.
     """
     counts = raw_ratings.groupBy(F.col("movieId").alias("movie_text")).agg(F.count(F.lit(1)).alias("est_count"))
-    counts = counts.persist()
-    total = counts.agg(F.sum("est_count")).first()[0] or 0
-    return counts.where(F.col("est_count") > F.lit(support * total))
+    # The total is a scalar subquery over the same counts; Spark reuses their exchange.
+    total = counts.agg(F.sum("est_count")).scalar()
+    return counts.where(F.col("est_count") > F.lit(support) * total)
 
 
 def scoring_coverage(records: DataFrame, user_factors: DataFrame, item_factors: DataFrame,

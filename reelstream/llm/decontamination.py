@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reelstream.functions.shipping import ship_by_value
 from reelstream.llm.storage import saved, table
@@ -136,7 +137,7 @@ def _shared(a: Sequence[str], b: Sequence[str]) -> int:
     return n
 
 
-@F.pandas_udf("struct<lo:long,hi:long>")
+@F.pandas_udf(StructType([StructField("lo", LongType()), StructField("hi", LongType())]))
 def _extended(hit: pd.DataFrame, item: pd.DataFrame) -> pd.DataFrame:
     """Word positions (from, to) of the span around a match; both 0 when it is shorter than the span length."""
     out = np.zeros((len(hit), 2), dtype=np.int64)

@@ -38,16 +38,19 @@ CACHED_WORDS = 1_000_000
 SLOT = np.dtype([("print", "<u4"), ("tokens", "<u4"), ("start", "<u8")])
 SHARD = ("first_key long, last_key long, n_docs long, n_tokens long, id_bytes int, keys binary, seeds binary, "
          "slots binary, ids binary")
-PLAIN_WORD = re.compile(rb"[A-Za-z]+")
+# Letters whose lower case and composed form are plain, then ASCII punctuation other than the apostrophe.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write bytes as characters: visible ones as themselves, the others from U+0100 on.
+HIDDEN_BYTES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordIds(dict):
     """Token ids of white-space separated words, as packed bytes, encoded when first asked for.
 
-    For tokenizers that fold case and whose pre-tokens never hold white space:
-    a text's ids are then its words' ids in order. Letters followed by a full
-    stop or comma are two pre-tokens and are looked up apart, and plain ASCII
-    words need no normalising and go straight to the tokenizer's model.
+    For byte-level tokenizers that fold case and whose pre-tokens never hold white
+    space: a text's ids are then its words' ids in order. Letters and the
+    punctuation after them are separate pre-tokens and are looked up apart, which
+    keeps the table small, and plain letters go straight to the tokenizer's model.
     """
 
     def __init__(self, tokenizer, dtype: np.dtype):
@@ -55,19 +58,22 @@ class WordIds(dict):
         self.tokenizer, self.model, self.dtype = tokenizer, tokenizer.model, dtype
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(word) > 1 and word[-1:] in b".," and PLAIN_WORD.fullmatch(word, 0, len(word) - 1):
-            ids = self[word[:-1].lower()] + self[word[-1:]]
-        elif PLAIN_WORD.fullmatch(word):
-            lower = word.lower()
-            ids = self[lower] if lower != word else np.array([t.id for t in self.model.tokenize(word.decode())],
-                                                             dtype=self.dtype).tobytes()
+        text = word.decode()
+        plain = PLAIN_WORD.fullmatch(text)
+        if plain is None:
+            ids = self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+        elif plain[2] or plain[1] != plain[1].lower():
+            ids = self[plain[1].lower().encode()] + (self[plain[2].encode()] if plain[2] else b"")
         else:
-            ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+            ids = self._packed([t.id for t in self.model.tokenize(word.decode("latin-1").translate(HIDDEN_BYTES))])
         if len(self) >= CACHED_WORDS:
             self.clear()
         self[word] = ids
         return ids
 
+    def _packed(self, ids: list[int]) -> bytes:
+        return np.array(ids, dtype=self.dtype).tobytes()
+
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(keys) % np.uint64(buckets)).astype(np.int64)

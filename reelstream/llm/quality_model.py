@@ -12,7 +12,7 @@ own rows, so all labelled rows count and the driver sees a few hundred numbers.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.functions.shipping import ship_by_value
-from reelstream.llm.storage import table
+from reelstream.llm.storage import saved, table
 from reelstream.llm.words import Words, byte_table, find_words, text_groups
 
 ship_by_value(__name__)
@@ -95,31 +95,46 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -60, 60)))
 
 
-def _sums(label: str, text: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(STATISTICS) + 1
-        total = np.zeros((2, size, size))
-        for batch in batches:
-            x = text_statistics(batch.column(text))
-            x = np.column_stack([np.ones(len(x)), x])
-            y = batch.column(label).to_numpy(zero_copy_only=False)
-            for c in (0, 1):
-                total[c] += x[y == c].T @ x[y == c]
-        c, i, j = np.indices(total.shape)
-        yield pa.RecordBatch.from_arrays([pa.array(a.ravel().astype(np.int32)) for a in (c, i, j)] + [pa.array(total.ravel())],
-                                         names=["label", "i", "j", "value"])
-    return run
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        x = pa.array(text_statistics(batch.column(1)).ravel())
+        rows = pa.ListArray.from_arrays(pa.array(np.arange(0, len(x) + 1, len(STATISTICS)), pa.int32()), x)
+        yield pa.RecordBatch.from_arrays([batch.column(0), rows], names=["key", "statistics"])
 
 
-def fit(labelled: DataFrame, label: str = "quality", text: str = "text", shrink_to_pooled: float = 0.1,
+def measured(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(key, statistics) of every row, from its whole text."""
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return rows.mapInArrow(_measure, f"key {rows.schema['key'].dataType.simpleString()}, statistics array<double>").withColumnRenamed("key", key)
+
+
+def _table(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(-1, len(STATISTICS))
+
+
+def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums and products of the statistics of each class, with a leading 1 for the counts."""
+    total = np.zeros((2, len(STATISTICS) + 1, len(STATISTICS) + 1))
+    for batch in batches:
+        x = _table(batch.column(1))
+        x = np.column_stack([np.ones(len(x)), x])
+        y = batch.column(0).to_numpy()
+        for c in (0, 1):
+            total[c] += x[y == c].T @ x[y == c]
+    c, i, j = np.indices(total.shape)
+    yield pa.RecordBatch.from_arrays([pa.array(a.ravel(), pa.int32()) for a in (c, i, j)] + [pa.array(total.ravel())],
+                                     names=["label", "i", "j", "value"])
+
+
+def fit(labelled: DataFrame, label: str = "quality", shrink_to_pooled: float = 0.1,
         shrink_to_identity: float = 0.01) -> QualityModel:
-    """Fit on all rows whose ``label`` is 0 or 1; other labels are ignored.
+    """Fit on all rows (label, statistics) whose ``label`` is 0 or 1; other labels are ignored.
 
     Both classes must occur. ``shrink_to_pooled`` and ``shrink_to_identity`` are
     the shares of the pooled covariance and of its mean variance.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
-    sums = (rows.mapInArrow(_sums("label", "text"), "label int, i int, j int, value double")
+    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("label"), "statistics")
+    sums = (rows.mapInArrow(_sums, "label int, i int, j int, value double")
             .groupBy("label", "i", "j").agg(F.sum("value").alias("value")).collect())
     size = len(STATISTICS) + 1
     total = np.zeros((2, size, size))
@@ -149,10 +164,13 @@ def quality_score(model: QualityModel, text: Column) -> Column:
     return F.pandas_udf(score, "double")(text)
 
 
-def learning_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled documents without the third that is held out for measuring."""
+def learning_rows(spark: SparkSession, data_dir: str, statistics: DataFrame) -> DataFrame:
+    """(quality, statistics) of the labelled documents, without the third that is held out for measuring.
+
+    Only statistics meet the labels, so no text is shuffled.
+    """
     labels = table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "quality")
-    return table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+    return statistics.join(labels, "doc_id").select("quality", "statistics")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -161,7 +179,12 @@ def held_out(doc_id: Column) -> Column:
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, from a model that has not seen the held-out rows."""
-    model = fit(learning_rows(spark, data_dir))
-    scored = table(spark, data_dir, "documents").select(
-        "doc_id", held_out(F.col("doc_id")).alias("held_out"), quality_score(model, F.col("text")).alias("score"))
+    statistics = saved(measured(table(spark, data_dir, "documents")), "quality-model")
+    model = fit(learning_rows(spark, data_dir, statistics))
+
+    def score(rows: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.stack(rows)) if len(rows) else [], dtype=float)
+
+    scored = statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                               F.pandas_udf(score, "double")("statistics").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -106,9 +106,10 @@ def test_quality_model_on_held_out_documents(spark, sf001):
 
 
 def test_quality_model_accepts_odd_texts(make_docs):
-    labelled = make_docs([(i, t) for i, t in enumerate(brute.random_texts(4, 30))] + ODD).withColumn("quality", F.col("doc_id") % 2)
+    docs = make_docs([(i, t) for i, t in enumerate(brute.random_texts(4, 30))] + ODD)
+    labelled = quality_model.measured(docs).withColumn("quality", F.col("doc_id") % 2)
     model = quality_model.fit(labelled)
-    scores = labelled.select(quality_model.quality_score(model, F.col("text")).alias("s")).collect()
+    scores = docs.select(quality_model.quality_score(model, F.col("text")).alias("s")).collect()
     assert all(0 <= r.s <= 1 for r in scores)
     with pytest.raises(ValueError):
         quality_model.fit(labelled.where("quality = 1"))

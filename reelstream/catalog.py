@@ -20,6 +20,8 @@ QUERIES = {
         "top_tags_per_movie": analytics.top_tags_per_movie,
         "daily_rating_counts": analytics.daily_rating_counts,
         "running_mean_per_movie": analytics.running_mean_per_movie,
+        "genre_rating_by_sliding_window": analytics.genre_rating_by_sliding_window,
+        "tag_trend": analytics.tag_trend,
         "genre_rating_by_window": analytics.genre_rating_by_window,
         "item_rating_trend": analytics.item_rating_trend,
         "enriched_activity": analytics.enriched_activity,

@@ -46,11 +46,18 @@ def bytes_text(c: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text parses as a JSON object (not an array, scalar or garbage)."""
+    """True when the whole text is one JSON object (not an array, a scalar, garbage, or an object and more)."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.json_object_keys(t).isNotNull()
+    return F.json_object_keys(t).isNotNull() & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1)
 
 
 def decode_json(text: Column | str, schema: T.StructType) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     return F.from_json(t, schema)
+
+
+def decode_typed_json(text: Column | str, schema: T.StructType) -> Column:
+    """Decode an object whose fields must have the schema's types; null when one of them has another type."""
+    t = F.col(text) if isinstance(text, str) else text
+    parsed = F.from_json(t, T.StructType([*schema.fields, T.StructField("_mistyped", T.StringType())]), {"columnNameOfCorruptRecord": "_mistyped"})
+    return F.when(parsed["_mistyped"].isNull(), F.struct(*[parsed[f].alias(f) for f in schema.fieldNames()]))

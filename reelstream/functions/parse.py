@@ -40,6 +40,12 @@ def parse_id(c: Column | str) -> Column:
     return F.when(t.rlike("^[0-9]+$") & (as_long >= 1), as_long)
 
 
+def parse_event_id(c: Column | str) -> Column:
+    """Id of a live event: as ``parse_id``, but surrounding spaces are not allowed."""
+    t = F.col(c) if isinstance(c, str) else c
+    return F.when(t.rlike(r"^[0-9]+\z"), parse_id(t))
+
+
 def parse_half_star(c: Column | str) -> Column:
     """Rating as float when the trimmed text is one of 0.5, 1.0, ..., 5.0, else null."""
     t = strip_ws(c)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstream.functions.parse import (HALF_STAR_TEXTS, epoch_to_instant, parse_epoch_seconds, parse_half_star,
-                                        parse_id, parse_utc_datetime)
+                                        parse_event_id, parse_id, parse_utc_datetime)
 from reelstream.functions.messages import EVENT_SCHEMA, bytes_text, decode_json, is_json_object
 from reelstream.functions.checks import evaluate_once, first_failure
 
@@ -59,7 +59,7 @@ def classify_events(topic: DataFrame) -> DataFrame:
     df = evaluate_once(df, _obj=is_json_object("value_text"), _e=decode_json("value_text", EVENT_SCHEMA))
     df = evaluate_once(
         df.select("partition", "offset", "arrival", "value_text", "_obj", "_e"),
-        user_id=parse_id("_e.user_id"), movie_id=parse_id("_e.movie_id"),
+        user_id=parse_event_id("_e.user_id"), movie_id=parse_event_id("_e.movie_id"),
         value=F.col("_e.value"), event_time=parse_utc_datetime("_e.timestamp"),
         event_type=F.col("_e.event_type")).drop("_e")
     # A rate value must be one of the half-step texts exactly; a tag value any non-null text.

@@ -12,6 +12,8 @@ join are pre-aggregated per movie first.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -122,6 +124,34 @@ def genre_windows(ratings: DataFrame, movies: DataFrame, width_seconds: int = 86
     return g.select("window_start", end.alias("window_end"), "genre", "avg_rating", "n_ratings")
 
 
+def sliding_genre_windows(ratings: DataFrame, movies: DataFrame, width_seconds: int = 7 * 86400,
+                          slide_seconds: int = 86400) -> DataFrame:
+    """Mean rating and count per genre per window of ``width_seconds``, one beginning every ``slide_seconds``.
+
+    Ratings are first summed over the longest steps that no window cuts, so each
+    sum, not each rating, is copied into the windows that hold it.
+    """
+    step = math.gcd(width_seconds, slide_seconds)
+    per = ratings.groupBy("movie_id", (F.floor(F.unix_seconds("timestamp") / step) * step).alias("at")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    steps = per.join(_movie_genres(movies), "movie_id").groupBy("at", "genre").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    first = (F.floor((F.col("at") - width_seconds) / slide_seconds) + 1) * slide_seconds
+    last = F.floor(F.col("at") / slide_seconds) * slide_seconds
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide_seconds).cast("long")))
+    g = steps.select("genre", "n", "s", F.explode(starts).alias("start")).groupBy("start", "genre").agg(
+        (F.sum("s") / F.sum("n")).alias("avg_rating"), F.sum("n").alias("n_ratings"))
+    return g.select(F.timestamp_seconds("start").alias("window_start"),
+                    F.timestamp_seconds(F.col("start") + width_seconds).alias("window_end"), "genre", "avg_rating", "n_ratings")
+
+
+def monthly_tags(tags: DataFrame) -> DataFrame:
+    """Per movie, UTC calendar month and normalised tag: uses, users, and share of the movie's uses that month."""
+    uses = normalised_tags(tags).groupBy("movie_id", utc_month("timestamp").alias("month"), "norm_tag").agg(
+        F.count(F.lit(1)).alias("n_uses"), F.countDistinct("user_id").alias("n_users"))
+    month = Window.partitionBy("movie_id", "month")
+    return uses.withColumn("share", F.col("n_uses") / F.sum("n_uses").over(month))
+
+
 def monthly_trend(ratings: DataFrame) -> DataFrame:
     """Mean rating per movie per UTC month and its change from the previous rated month."""
     m = ratings.groupBy("movie_id", utc_month("timestamp").alias("month")).agg(
@@ -219,6 +249,14 @@ def genre_rating_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_windows(ratings_of(spark, data_dir), movies_of(spark, data_dir))
 
 
+def genre_rating_by_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sliding_genre_windows(ratings_of(spark, data_dir), movies_of(spark, data_dir))
+
+
+def tag_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_tags(tags_of(spark, data_dir))
+
+
 def item_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_trend(ratings_of(spark, data_dir))
 

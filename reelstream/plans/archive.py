@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.functions.checks import evaluate_once, first_failure
-from reelstream.functions.messages import PREDICTION_SCHEMA, bytes_text, decode_json, is_json_object
+from reelstream.functions.messages import PREDICTION_SCHEMA, bytes_text, decode_typed_json, is_json_object
 from reelstream.functions.timefmt import day_label
 from reelstream.plans.events import prediction_topic
 from reelstream.sources.topics import read_topic
@@ -23,7 +23,7 @@ def classify_predictions(records: DataFrame) -> DataFrame:
     """Prediction records decoded, with arrival, archive day and a ``reason`` for undecodable ones."""
     df = records.select(day_label("timestamp").alias("day"), "partition", "offset",
                         F.col("timestamp").alias("arrival"), bytes_text("value").alias("value_text"))
-    df = evaluate_once(df, _obj=is_json_object("value_text"), _p=decode_json("value_text", PREDICTION_SCHEMA))
+    df = evaluate_once(df, _obj=is_json_object("value_text"), _p=decode_typed_json("value_text", PREDICTION_SCHEMA))
     reason = first_failure([(F.col("_obj") & F.col("_p").isNotNull(), "bad_json")])
     return df.select(
         "day", "partition", "offset", "arrival", "value_text", F.col("_p.user_id").alias("user_id"),

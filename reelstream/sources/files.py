@@ -19,37 +19,28 @@ def input_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(data_dir, f"{name}.{fmt}")
 
 
-def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool = True) -> DataFrame:
+# Datasets whose quoted text can hold line breaks; their files are read by one task each.
+MULTI_LINE = {"tags", "movies"}
+
+
+def read_raw_csv(spark: SparkSession, path: str, name: str, multi_line: bool | None = None) -> DataFrame:
     """Read a raw CSV file with one header row and double-quote escaping.
 
-    Every column stays text, surrounding spaces included. ``multi_line`` lets quoted fields hold newlines (tag
-    text does); switch it off for files known to be single-line so that Spark
-    can split them across tasks.
+    Columns are taken by their names in the header; a missing one is an error.
+    All stay text, surrounding spaces included. ``multi_line`` lets quoted fields
+    hold line breaks and is on for ``MULTI_LINE``; other files are split across tasks.
     """
-    return (spark.read.schema(RAW_SCHEMAS[name])
-            .option("header", "true").option("quote", '"').option("escape", '"')
+    multi_line = name in MULTI_LINE if multi_line is None else multi_line
+    return (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("multiLine", str(multi_line).lower()).option("mode", "PERMISSIVE")
-            .csv(path))
-
-
-def spread_if_narrow(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A small file stored as one row group is read by one task, which then also
-    parses and pre-aggregates every row alone. Large inputs span many files
-    and splits, so this never adds a shuffle to them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+            .csv(path).select(*RAW_SCHEMAS[name].fieldNames()))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read dataset ``name`` of a data folder with its declared schema."""
     if fmt == "csv":
-        return spread_if_narrow(read_raw_csv(spark, input_path(data_dir, name, "csv"), name))
+        return read_raw_csv(spark, input_path(data_dir, name, "csv"), name)
     df = spark.read.format(fmt).load(input_path(data_dir, name, fmt))
     schema = INPUT_SCHEMAS[name]
-    return spread_if_narrow(df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields]))
+    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -49,13 +49,16 @@ class KeyedTable:
         df.select(*cols).write.mode("overwrite").parquet(os.path.join(self.path, f"load={label}"))
 
     def loads(self, spark: SparkSession) -> list[str]:
-        return [n for n in fs.list_children(spark, self.path) if n.startswith("load=")]
+        """Finished loads: those with the marker that Spark writes last."""
+        return [n for n in fs.list_children(spark, self.path)
+                if n.startswith("load=") and fs.exists(spark, os.path.join(self.path, n, "_SUCCESS"))]
 
     def live_loads(self, spark: SparkSession, upto: int | None = None) -> list[str]:
         """Loads a read must scan: the newest snapshot, later numbered loads and named loads.
 
         With ``upto``, only snapshots older than ``upto`` and numbered loads up
         to ``upto`` count, which is what snapshot ``upto`` itself is built from.
+        Named loads stay out of snapshots, so that replacing one replaces its rows.
         """
         names = self.loads(spark)
         snaps = [int(n[len("load=snap-"):]) for n in names if n.startswith("load=snap-")]
@@ -72,7 +75,7 @@ class KeyedTable:
                 after = latest is None or int(label) > latest
                 if after and (upto is None or int(label) <= upto):
                     keep.append(n)
-            else:
+            elif upto is None:
                 keep.append(n)
         return keep
 

@@ -82,7 +82,7 @@ def publish(messages: DataFrame, topic: Topic, time_col: str | None = None, mode
     """Write a batch of (key, value) messages to a topic.
 
     File topics are written ordered by ``time_col`` within each file and get
-    offsets that rise with it within a partition.
+    offsets that rise with it within a partition and go on from earlier publishes.
     """
     if topic.fmt == "kafka":
         (messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
@@ -92,7 +92,11 @@ def publish(messages: DataFrame, topic: Topic, time_col: str | None = None, mode
     # Each file is written in time order; offsets follow file order, so they also
     # rise with time within every topic partition the file holds.
     recs = recs.repartition(topic.partitions, "partition").sortWithinPartitions("timestamp")
-    recs = recs.withColumn("offset", F.monotonically_increasing_id())
+    spark, first = messages.sparkSession, 0
+    if mode == "append" and fs.list_children(spark, topic.path):
+        first = spark.read.schema(schemas.TOPIC).parquet(topic.path).agg(F.max("offset")).first()[0]
+        first = 0 if first is None else first + 1
+    recs = recs.withColumn("offset", F.monotonically_increasing_id() + first)
     recs.select([f.name for f in schemas.TOPIC.fields]).write.mode(mode).parquet(topic.path)
 
 

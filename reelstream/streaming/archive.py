@@ -19,6 +19,10 @@ from reelstream.sources.topics import Topic, subscribe
 from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish
 
 
+ARCHIVE_SCHEMA = ("day string, partition int, offset bigint, user_id int, movie_id int, prediction float, title string, "
+                  "genres array<string>")
+
+
 def start_archive(spark: SparkSession, source: Topic, archive_path: str, quarantine_path: str,
                   checkpoint_dir: str, trigger: dict | None = None, max_per_trigger: int | None = None):
     trigger = trigger or {"processingTime": "5 seconds"}
@@ -33,7 +37,7 @@ def start_archive(spark: SparkSession, source: Topic, archive_path: str, quarant
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    return spark.read.parquet(archive_path).select(*ARCHIVE_COLUMNS)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path).select(*ARCHIVE_COLUMNS)
 
 
 def archive_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.functions.messages import EVENT_SCHEMA, PREDICTION_SCHEMA, bytes_text, decode_json, encode_json, is_json_object, message_key
-from reelstream.functions.parse import fits_int32, parse_id
+from reelstream.functions.parse import fits_int32, parse_event_id
 from reelstream.functions.checks import evaluate_once, first_failure
 from reelstream.operators.factor_model import FactorModel
 from reelstream.plans.events import activity_topic
@@ -35,7 +35,7 @@ def score_ids(records: DataFrame) -> DataFrame:
     df = records.select("partition", "offset", F.col("timestamp").alias("arrival"),
                         bytes_text("value").alias("value_text"))
     df = evaluate_once(df, _obj=is_json_object("value_text"), _e=decode_json("value_text", EVENT_SCHEMA))
-    df = evaluate_once(df, _u=parse_id("_e.user_id"), _m=parse_id("_e.movie_id"))
+    df = evaluate_once(df, _u=parse_event_id("_e.user_id"), _m=parse_event_id("_e.movie_id"))
     uid, mid = F.col("_u"), F.col("_m")
     reason = first_failure([
         (F.col("_obj"), "bad_json"),

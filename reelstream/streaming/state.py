@@ -105,12 +105,12 @@ def arrival_counts_table(path: str) -> KeyedTable:
 
 
 def start_arrival_counts(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
-                         trigger: dict | None = None, width: str = "10 minutes", lateness: str | None = "1 day"):
+                         trigger: dict | None = None, width: str = "10 minutes", lateness: str | None = None):
     """Records per arrival window and kind (event type, or 'rejected'), updated per batch.
 
-    Arrival is broker time, which only moves forward within a partition, so a
-    watermark of ``lateness`` on it lets Spark drop the state of windows no
-    partition can still add to. ``None`` keeps every window's state.
+    A partition may lag behind the others by any time, so by default every
+    window's state is kept: one small row per window and kind. ``lateness`` sets
+    a watermark on arrival time, which bounds the state and drops what comes later.
     """
     c = classify_events(subscribe(spark, source))
     if lateness:

@@ -9,6 +9,7 @@ duplicate deliveries and arrival order do not matter.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,15 +116,13 @@ def merged_ratings(history: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def run_merge_stream_ratings(spark: SparkSession, history: DataFrame, events: DataFrame, store_dir: str) -> KeyedTable:
-    """Write history and stream ratings as two loads, then fold them into a new table folder.
+    """Merge history and stream ratings and write them once, as a table in a new folder under ``store_dir``.
 
-    The merged table goes to a new folder, so the table being read is never
-    overwritten; merging the same events again rewrites the same load.
+    No earlier merge is touched, so its readers can finish.
     """
-    staging = ratings_table(os.path.join(store_dir, "ratings_staging"))
-    staging.put(history, "history")
-    staging.put(rating_events(events), "stream")
-    return staging.compact(spark, os.path.join(store_dir, "ratings_merged"))
+    merged = ratings_table(os.path.join(store_dir, f"ratings_merged-{uuid.uuid4().hex}"))
+    merged.put(merged_ratings(history, events), "base")
+    return merged
 
 
 # ---------------------------------------------------------------- runners over a data folder

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from reelstream.functions.shipping import ship_by_value
+from reelstream.llm.bitmaps import bitmap_of, marked
 from reelstream.llm.storage import saved, table
 from reelstream.llm.words import Words, byte_table, find_words, text_groups, window_hashes
 
@@ -35,7 +36,6 @@ IN_WORD = byte_table(bytes([*range(48, 58), *range(97, 123), *range(128, 256)]))
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BITMAP_BITS = 1 << 24
-BUCKET_BITS = 32768
 PRINT = pa.struct([("hash", pa.int64()), ("span", pa.int32()), ("at", pa.int32()), ("before", pa.string()),
                    ("after", pa.string())])
 
@@ -76,8 +76,7 @@ def _prints(words: Words, short: Sequence[int], bitmap: np.ndarray | None) -> di
             whole &= counts[texts[:len(whole)]] == span
         at = kept_grams(grams, whole, window)
         if bitmap is not None:
-            slot = grams[at] % np.uint64(BITMAP_BITS)
-            at = at[(bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+            at = at[marked(bitmap, grams[at])]
         for p in at:
             first, last = words.first[texts[p]], words.first[texts[p] + 1]
             left, right = max(first, p - window + 1), min(last, p + gram + window - 1)
@@ -118,14 +117,7 @@ def _printed(texts: DataFrame, key: str, text: str, short: Sequence[int], bitmap
 
 def _bitmap(prints: DataFrame) -> np.ndarray:
     """A bit for each fingerprint modulo ``BITMAP_BITS``: 2 MB, however large the benchmark is."""
-    slots = prints.select((F.pmod(F.col("hash"), F.lit(BITMAP_BITS)).cast("long")).alias("slot"))
-    parts = slots.groupBy((F.col("slot") / BUCKET_BITS).cast("int").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.col("slot") % BUCKET_BITS).alias("bits")).collect()
-    bits = np.zeros(BITMAP_BITS // 8, dtype=np.uint8)
-    for r in parts:
-        at = r.bucket * BUCKET_BITS // 8
-        bits[at:at + len(r.bits)] = np.frombuffer(r.bits, dtype=np.uint8)
-    return bits
+    return bitmap_of(prints.select(F.pmod(F.col("hash"), F.lit(BITMAP_BITS))), BITMAP_BITS)
 
 
 def _shared(a: Sequence[str], b: Sequence[str]) -> int:

@@ -261,27 +261,37 @@ def linked_prints(prints: DataFrame, most: int = MOST_BITS, full: int = FULL_BUC
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE,
                     most: int = MOST_BITS, full: int = FULL_BUCKET) -> DataFrame:
-    """For each row of ``docs``: key, print and component, the smallest integer key that links lead to.
+    """For each row of ``docs``: key, text_hash, print and component, the smallest integer key that links lead to.
 
     Null texts count as empty; all texts without words share the fingerprint 0.
     Repeated rows are in one component. A row with a null key belongs to the
     component of its fingerprint, or to none if no row with a key has it.
     """
-    printed = saved(docs.select(F.col(key).cast("long").alias("key"), simhash(F.col(text), size).alias("print")), "near-duplicates")
+    printed = saved(docs.select(F.col(key).cast("long").alias("key"), F.xxhash64(F.col(text)).alias("text_hash"),
+                                simhash(F.col(text), size).alias("print")), "near-duplicates")
     prints = saved(printed.where("key IS NOT NULL").groupBy("print").agg(F.min("key").alias("doc")), "near-duplicates")
     groups = components(linked_prints(prints, most, full))
     roots = prints.join(groups, prints["doc"] == groups["node"], "left").select(
         "print", F.coalesce("component", "doc").alias("component"))
-    return printed.join(roots, "print", "left").select(F.col("key").alias(key), "print", "component")
+    return printed.join(roots, "print", "left").select(F.col("key").alias(key), "text_hash", "print", "component")
 
 
 def first_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` with the smallest key of their component, columns unchanged.
+    """One row of each component of ``docs``, with its smallest key; columns unchanged.
 
-    Rows with a null key all stay, and so do rows that repeat a kept row's key.
+    Of rows that repeat both key and text one stays. Different texts under one
+    key all stay, unless one of them is close to a text with a smaller key. Rows
+    with a null key all stay.
+
+    The marked rows are written first, so that Spark knows their size when it
+    chooses how to join them.
     """
-    others = near_duplicates(docs, key, text, **options).where(F.col(key) != F.col("component")).select(F.col(key).alias("_other")).distinct()
-    return docs.join(others, F.col(key).cast("long") == F.col("_other"), "left_anti")
+    rows = near_duplicates(docs, key, text, **options).select(F.col(key).alias("_key"), F.col("text_hash").alias("_text"), "component")
+    marks = saved(rows.where("_key IS NOT NULL").groupBy("_key", "_text").agg(
+        F.max(F.col("_key") != F.col("component")).alias("_moved"), F.count(F.lit(1)).alias("_n")).where("_moved OR _n > 1"), "near-duplicates")
+    same = (F.col(key).cast("long") == F.col("_key")) & (F.xxhash64(F.col(text)) == F.col("_text"))
+    repeated = docs.join(marks.where("NOT _moved"), same, "left_semi").dropDuplicates([key, text])
+    return docs.join(marks, same, "left_anti").unionByName(repeated)
 
 
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,8 @@ def fit(labelled: DataFrame, label: str = "quality", shrink_to_pooled: float = 0
         shrink_to_identity: float = 0.01) -> QualityModel:
     """Fit on all rows (label, statistics) whose ``label`` is 0 or 1; other labels are ignored.
 
-    Both classes must occur. ``shrink_to_pooled`` and ``shrink_to_identity`` are
+    If a class has no rows there is nothing to tell apart, and the model scores
+    every text 0.5. ``shrink_to_pooled`` and ``shrink_to_identity`` are
     the shares of the pooled covariance and of its mean variance.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).cast("int").alias("label"), "statistics")
@@ -142,7 +143,7 @@ def fit(labelled: DataFrame, label: str = "quality", shrink_to_pooled: float = 0
         total[r.label, r.i, r.j] = r.value
     n = total[:, 0, 0]
     if n.min() == 0:
-        raise ValueError("both classes need labelled rows")
+        return QualityModel(np.zeros((2, size - 1)), np.zeros((2, size - 1, size - 1)), np.zeros(2))
     means = total[:, 0, 1:] / n[:, None]
     spread = [total[c, 1:, 1:] / n[c] - np.outer(means[c], means[c]) for c in (0, 1)]
     pooled = (n[0] * spread[0] + n[1] * spread[1]) / n.sum()

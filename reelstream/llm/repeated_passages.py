@@ -9,7 +9,9 @@ earliest of each are marked. The words that marked windows cover are removed.
 
 Within a batch of documents an equal packed string travels once. A passage that
 half of all documents hold therefore reaches its bucket once for each batch, not
-once for each document.
+once for each document. Frequent grams rank behind all others as minimisers, so a
+phrase that stands in many different surroundings does not draw them all into one
+bucket; only windows made of nothing but frequent grams fall back on those.
 """
 
 from __future__ import annotations
@@ -24,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.functions.shipping import ship_by_value
-from reelstream.llm.storage import shuffle_partitions, table
+from reelstream.llm.bitmaps import bitmap_of, marked
+from reelstream.llm.storage import saved, shuffle_partitions, table
 from reelstream.llm.words import find_words, range_hashes, text_groups, window_hashes
 
 ship_by_value(__name__)
@@ -33,6 +36,9 @@ WINDOW = 20
 GRAM = 4
 CHECK_STEP = 0xD6E8FEB86659FD93
 BUCKETS_PER_TASK = 8
+GRAM_SLOTS = 1 << 22
+# A gram is frequent when its slot holds at least this share of all grams, 16 times the average slot.
+FREQUENT = 16 / GRAM_SLOTS
 ROW = "bucket int, doc long, lo int, hi int, places binary, strings binary"
 NULL_KEY = -(1 << 63)
 PLACE = np.dtype([("doc", "<i8"), ("word", "<i4"), ("bytes", "<i4")])
@@ -70,7 +76,26 @@ def later(order: np.ndarray, new: np.ndarray, doc: np.ndarray, word: np.ndarray)
     return out
 
 
-def _strings(texts: pa.Array, docs: np.ndarray, window: int) -> tuple[list[bytes], list[np.ndarray]]:
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(slot, n) for each slot that is frequent among the grams of this task, and their total as slot -1."""
+    counts = np.zeros(GRAM_SLOTS, dtype=np.int64)
+    for batch in batches:
+        for _, _, data, offsets in text_groups(batch.column(0)):
+            grams = window_hashes(find_words(data, offsets).hashes(), GRAM)
+            counts += np.bincount((grams % np.uint64(GRAM_SLOTS)).astype(np.int64), minlength=GRAM_SLOTS)
+    total = counts.sum()
+    slots = np.flatnonzero((counts > 0) & (counts >= FREQUENT * total))
+    yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), pa.array(np.append(counts[slots], total))], names=["slot", "n"])
+
+
+def frequent_grams(texts: DataFrame) -> np.ndarray:
+    """A bitmap of the slots of frequent grams, from all texts in the only column of ``texts``."""
+    counts = saved(texts.mapInArrow(_count_grams, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")), "repeated-passages")
+    total = counts.where("slot = -1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return bitmap_of(counts.where((F.col("slot") >= 0) & (F.col("n") >= FREQUENT * total)).select("slot"), GRAM_SLOTS)
+
+
+def _strings(texts: pa.Array, docs: np.ndarray, window: int, frequent: np.ndarray) -> tuple[list[bytes], list[np.ndarray]]:
     """Packed strings of a batch: their bytes, and [document, first word, words, hash, minimiser]."""
     strings, columns = [], []
     for lo, hi, data, offsets in text_groups(texts):
@@ -79,7 +104,9 @@ def _strings(texts: pa.Array, docs: np.ndarray, window: int) -> tuple[list[bytes
         n = len(hashes) - window + 1
         if n <= 0:
             continue
-        least = sliding_least(window_hashes(hashes, GRAM), window - GRAM + 1)
+        grams = window_hashes(hashes, GRAM)
+        ranks = (grams >> np.uint64(1)) | (marked(frequent, grams).astype(np.uint64) << np.uint64(63))
+        least = sliding_least(ranks, window - GRAM + 1)
         whole = text[:n] == text[window - 1:]
         new = np.ones(n, dtype=bool)
         new[1:] = (least[1:] != least[:-1]) | (whole[1:] != whole[:-1]) | (text[1:n] != text[:n - 1])
@@ -93,13 +120,13 @@ def _strings(texts: pa.Array, docs: np.ndarray, window: int) -> tuple[list[bytes
     return strings, [np.concatenate(c) for c in zip(*columns)]
 
 
-def _pack(window: int, buckets: int) -> Callable:
+def _pack(window: int, buckets: int, frequent: np.ndarray) -> Callable:
     """(key, text) rows to one packed row for each bucket, and removals for strings that occur earlier in the batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squeeze = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
             batch = batch.take(pc.sort_indices(batch.column(0)))
-            strings, columns = _strings(batch.column(1), batch.column(0).to_numpy(), window)
+            strings, columns = _strings(batch.column(1), batch.column(0).to_numpy(), window, frequent)
             if not strings:
                 continue
             doc, word, count, hashed, least = columns
@@ -202,7 +229,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     parts = shuffle_partitions(docs.sparkSession)
     buckets = parts * BUCKETS_PER_TASK
     rows = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NULL_KEY)).alias("key"), F.col(text).alias("text"))
-    packed = rows.mapInArrow(_pack(window, buckets), ROW)
+    packed = rows.mapInArrow(_pack(window, buckets, frequent_grams(rows.select("text"))), ROW)
     removals = (packed.repartitionById(parts, F.pmod("bucket", F.lit(parts))).sortWithinPartitions("bucket")
                 .mapInArrow(_count(window, buckets), ROW).groupBy(F.col("doc").alias("key"))
                 .agg(F.collect_list("lo").alias("lo"), F.collect_list("hi").alias("hi")))

@@ -5,6 +5,7 @@ import zlib
 
 import brute
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +34,20 @@ def test_repeated_rows_do_not_remove_each_other(make_docs):
     assert sorted((r.doc_id or -1, r.n_removed) for r in rows) == [(-1, 0), (1, 40), (1, 40), (2, 40)]
 
 
+def test_a_frequent_phrase_does_not_gather_its_surroundings(make_docs):
+    draw = np.random.default_rng(7)
+    phrase = "to be or not to be that is".split()
+    texts = [" ".join([*(f"w{x}" for x in draw.integers(0, 10**9, 16)), *phrase, *(f"w{x}" for x in draw.integers(0, 10**9, 16))])
+             for _ in range(20_000)]
+    docs = make_docs(list(enumerate(texts)))
+    frequent = repeated_passages.frequent_grams(docs.select("text"))
+    _, (*_, least) = repeated_passages._strings(pa.array(texts), np.arange(len(texts)), repeated_passages.WINDOW, frequent)
+    assert np.unique(least, return_counts=True)[1].max() <= 2
+    without = np.zeros_like(frequent)
+    _, (*_, least) = repeated_passages._strings(pa.array(texts), np.arange(len(texts)), repeated_passages.WINDOW, without)
+    assert np.unique(least, return_counts=True)[1].max() > 1000
+
+
 def test_benchmark_overlap(make_docs, spark, texts):
     items = {i: t for i, t in enumerate(brute.random_texts(1, 12)[:10])} | {50: "w1 W2", 51: "w5", 52: None, 53: "", 54: "..", 55: "w1 w2 w3 w4 w5"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
@@ -54,6 +69,15 @@ def test_near_duplicates(make_docs, full):
     assert got == {k: (prints[k], expected[k]) for k in prints}
 
 
+def test_one_row_of_each_group_stays(make_docs):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(60)) for letter in "abc")
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (3, c), (3, c), (None, a), (4, None), (5, "")]
+    docs = make_docs(rows)
+    first = near_duplicates.first_of_each(docs)
+    assert first.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text or "") for r in first.collect()) == [(0, a), (1, a), (2, b), (3, c), (4, "")]
+
+
 @pytest.mark.parametrize("full", [20_000, 40])
 def test_all_close_fingerprints_are_connected(spark, full):
     draw = np.random.default_rng(5)
@@ -111,8 +135,9 @@ def test_quality_model_accepts_odd_texts(make_docs):
     model = quality_model.fit(labelled)
     scores = docs.select(quality_model.quality_score(model, F.col("text")).alias("s")).collect()
     assert all(0 <= r.s <= 1 for r in scores)
-    with pytest.raises(ValueError):
-        quality_model.fit(labelled.where("quality = 1"))
+    for one_class in (labelled.where("quality = 1"), labelled.where("false")):
+        flat = quality_model.fit(one_class)
+        assert {r.s for r in docs.select(quality_model.quality_score(flat, F.col("text")).alias("s")).collect()} == {0.5}
 
 
 def test_shards_only_gain_from_others_when_one_is_added(make_docs):

@@ -17,7 +17,7 @@ def test_stages_keep_the_columns_and_take_effect(spark, sf0001):
     assert counts[4] == counts[5]
 
 
-@pytest.mark.parametrize("stage", range(1, 5))
+@pytest.mark.parametrize("stage", range(5))
 def test_stages_accept_an_empty_table(spark, sf0001, stage):
     empty = table(spark, sf0001, "documents").where("false")
     assert corpus_pipeline.STAGES[stage][1](spark, empty, sf0001).count() == 0

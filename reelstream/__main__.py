@@ -8,9 +8,14 @@ Commands
     score-stream    INPUT MODEL_PATH TOPIC_IN TOPIC_OUT WORK
                                        run the live scoring stream until stopped
     archive         TOPIC_IN ARCHIVE WORK  run the daily prediction archive until stopped
+    stream-to-tables    TOPIC_IN STORE WORK   upsert live ratings and tags into keyed tables until stopped
+    latest-predictions  TOPIC_IN TABLE WORK   keep the latest prediction per user and movie until stopped
+    recommend       MODEL_PATH INPUT OUTPUT   titled lists from a trained model, for --user ids or for all users
     run             QUERY INPUT OUTPUT write one named query of the catalogue to Parquet
 
 INPUT folders hold ``<name>.parquet`` (or ``<name>.csv`` with ``--format csv``).
+Topics are folders. With ``--topic-format kafka`` they are Kafka topic names, and each
+``--topic-option NAME=VALUE`` goes to Spark's Kafka source and sink.
 """
 
 from __future__ import annotations
@@ -20,26 +25,44 @@ import os
 
 from reelstream import catalog
 from reelstream.session import build_session
+from reelstream.sources.topics import Topic
+
+
+def topic_of(name: str, place: str, fmt: str, options: list[str]) -> Topic:
+    """The topic that a command line names: a folder, or a Kafka topic with its options."""
+    if fmt == "kafka":
+        return Topic(place, fmt="kafka", options=dict(o.split("=", 1) for o in options))
+    return Topic(name, place)
 
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="reelstream")
     p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     p.add_argument("--overwrite", action="store_true")
+    p.add_argument("--topic-format", default="parquet", choices=["parquet", "kafka"])
+    p.add_argument("--topic-option", action="append", default=[], metavar="NAME=VALUE")
     sub = p.add_subparsers(dest="cmd", required=True)
     for name, args in [("load-catalogue", ["input", "store"]), ("load-activity", ["input", "store"]),
                        ("backfill", ["input", "topic"]), ("train", ["input", "model"]),
                        ("score-stream", ["input", "model", "topic_in", "topic_out", "work"]),
-                       ("archive", ["topic_in", "archive", "work"]), ("run", ["query", "input", "output"])]:
+                       ("archive", ["topic_in", "archive", "work"]),
+                       ("stream-to-tables", ["topic_in", "store", "work"]), ("latest-predictions", ["topic_in", "table", "work"]),
+                       ("recommend", ["model", "input", "output"]), ("run", ["query", "input", "output"])]:
         sp = sub.add_parser(name)
         for a in args:
             sp.add_argument(a)
     sp = sub.choices["score-stream"]
     sp.add_argument("--max-per-trigger", type=int, default=20)
     sp.add_argument("--trigger", default="5 seconds")
-    sub.choices["archive"].add_argument("--trigger", default="5 seconds")
+    for name in ("archive", "stream-to-tables", "latest-predictions"):
+        sub.choices[name].add_argument("--trigger", default="5 seconds")
+    sub.choices["recommend"].add_argument("--user", type=int, action="append")
     a = p.parse_args(argv)
     spark = build_session()
+    mode = "overwrite" if a.overwrite else "errorifexists"
+
+    def topic(name: str, place: str) -> Topic:
+        return topic_of(name, place, a.topic_format, a.topic_option)
 
     if a.cmd == "load-catalogue":
         from reelstream.plans.ingest import run_load_catalogue
@@ -49,8 +72,7 @@ def main(argv: list[str] | None = None) -> None:
         run_load_activity(spark, a.input, a.store, a.format)
     elif a.cmd == "backfill":
         from reelstream.plans.events import run_backfill_event_log
-        from reelstream.sources.topics import Topic
-        run_backfill_event_log(spark, a.input, Topic("activity", a.topic), a.format)
+        run_backfill_event_log(spark, a.input, topic("activity", a.topic), a.format)
     elif a.cmd == "train":
         from reelstream.plans.ingest import keyed_ratings
         from reelstream.plans.model import run_train_and_evaluate
@@ -65,24 +87,39 @@ def main(argv: list[str] | None = None) -> None:
         from reelstream.operators.factor_model import FactorModel
         from reelstream.plans.ingest import catalogue
         from reelstream.sources.files import read_input
-        from reelstream.sources.topics import Topic
         from reelstream.streaming.score import start_score_stream
         model = FactorModel.from_als(ALSModel.load(a.model))
         movies = catalogue(read_input(spark, a.input, "movies", a.format))
-        qs = start_score_stream(spark, Topic("activity", a.topic_in), Topic("predictions", a.topic_out), model, movies,
+        qs = start_score_stream(spark, topic("activity", a.topic_in), topic("predictions", a.topic_out), model, movies,
                                 os.path.join(a.work, "quarantine"), os.path.join(a.work, "checkpoints"),
                                 trigger={"processingTime": a.trigger}, max_per_trigger=a.max_per_trigger)
         for q in qs:
             q.awaitTermination()
     elif a.cmd == "archive":
-        from reelstream.sources.topics import Topic
         from reelstream.streaming.archive import start_archive
-        qs = start_archive(spark, Topic("predictions", a.topic_in), a.archive, os.path.join(a.work, "quarantine"),
+        qs = start_archive(spark, topic("predictions", a.topic_in), a.archive, os.path.join(a.work, "quarantine"),
                            os.path.join(a.work, "checkpoints"), trigger={"processingTime": a.trigger})
         for q in qs:
             q.awaitTermination()
+    elif a.cmd == "stream-to-tables":
+        from reelstream.streaming.tables import start_stream_to_tables
+        start_stream_to_tables(spark, topic("activity", a.topic_in), a.store, os.path.join(a.work, "checkpoints", "tables"),
+                               {"processingTime": a.trigger}).awaitTermination()
+    elif a.cmd == "latest-predictions":
+        from reelstream.streaming.tables import start_latest_predictions
+        start_latest_predictions(spark, topic("predictions", a.topic_in), a.table, os.path.join(a.work, "checkpoints", "latest"),
+                                 {"processingTime": a.trigger}).awaitTermination()
+    elif a.cmd == "recommend":
+        from pyspark.ml.recommendation import ALSModel
+
+        from reelstream.operators.factor_model import FactorModel
+        from reelstream.plans.ingest import catalogue
+        from reelstream.plans.serving import titled_lists
+        from reelstream.sources.files import read_input
+        users = spark.createDataFrame([(u,) for u in a.user], "user_id bigint") if a.user else None
+        titled_lists(FactorModel.from_als(ALSModel.load(a.model)), catalogue(read_input(spark, a.input, "movies", a.format)),
+                     users).write.mode(mode).parquet(a.output)
     elif a.cmd == "run":
-        mode = "overwrite" if a.overwrite else "errorifexists"
         catalog.QUERIES[a.query](spark, a.input).write.mode(mode).parquet(a.output)
 
 

@@ -35,65 +35,58 @@ def _unit(features: str = "f"):
     return F.transform(features, lambda x: x / norm)
 
 
-# Below this many vectors an exact search costs less than building the index.
-EXACT_BELOW = 50_000
-# Longest probe list kept per vector for calibration.
-MAX_CALIBRATED_PROBES = 128
+def _cluster_order(features, centers: np.ndarray) -> np.ndarray:
+    """Clusters from nearest to farthest, one row for each vector."""
+    m = _matrix(list(features))
+    u = m / np.sqrt((m * m).sum(axis=1))[:, None] if len(m) else np.zeros((0, centers.shape[1]))
+    return np.argsort((centers * centers).sum(axis=1)[None, :] - 2.0 * (u @ centers.T), axis=1, kind="stable").astype(np.int32)
 
 
 def approx_top_k_cosine(items: DataFrame, k: int, *, out_query: str = "movie_id", out_cand: str = "other_movie_id",
                         n_clusters: int | None = None, n_probe: int | None = None, block_rows: int = 20_000,
-                        seed: int = 42, exact_below: int = EXACT_BELOW, target_recall: float = 0.95,
-                        sample_queries: int = 500) -> DataFrame:
-    """For each item, up to k other items of highest cosine among probed clusters.
+                        seed: int = 42, target_recall: float = 0.95, sample_queries: int = 500) -> DataFrame:
+    """For each item, the k other items of highest cosine among probed clusters.
 
     ``items`` has ``id`` and ``features``; zero-length vectors take part in no
-    pair. Catalogues with fewer than ``exact_below`` vectors are searched
-    exactly, which is cheaper at that size. Without ``n_probe`` the probe count
-    is calibrated to ``target_recall`` (see ``calibrate_probes``). Returns
-    (out_query, rank, out_cand, score double).
+    pair. Without ``n_probe`` the probe count is calibrated to ``target_recall``
+    (see ``calibrate_probes``). An item whose probed clusters hold fewer than k
+    others probes further ones, so every list is full when k others exist.
+    Returns (out_query, rank, out_cand, score double).
     """
     spark = items.sparkSession
     base = items.select(F.col("id").cast("long").alias("id"), F.col("features").cast("array<double>").alias("f"))
     base = base.where(F.aggregate("f", F.lit(0.0), lambda acc, x: acc + x * x) > 0)
+    schema = T.StructType([T.StructField(out_query, T.LongType()), T.StructField("rank", T.IntegerType()),
+                           T.StructField(out_cand, T.LongType()), T.StructField("score", T.DoubleType())])
     n = base.count()
-    if n < exact_below:
-        exact = base.select("id", F.col("f").alias("features"))
-        return top_k_dot(exact, exact, k, out_query=out_query, out_cand=out_cand, cosine=True, exclude_self=True)
-    if n_clusters is None:
-        n_clusters = max(1, int(round(math.sqrt(n))))
-    n_clusters = max(1, min(n_clusters, n))
-    # Probe lists are stored per vector, so calibration searches at most MAX_CALIBRATED_PROBES.
-    max_probe = min(n_probe, n_clusters) if n_probe else max(1, min(n_clusters // 2, MAX_CALIBRATED_PROBES))
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    n_clusters = max(1, min(n_clusters or int(round(math.sqrt(n))), n))
     unit = base.withColumn("v", array_to_vector(_unit("f")))
-    model = KMeans(k=n_clusters, seed=seed, featuresCol="v", predictionCol="own", maxIter=20).fit(unit)
-    centers = np.vstack(model.clusterCenters()) if n_clusters > 0 else np.zeros((0, 0))
+    if n_clusters == 1:
+        centers = np.zeros((1, len(base.first()["f"])))
+    else:
+        centers = np.vstack(KMeans(k=n_clusters, seed=seed, featuresCol="v", predictionCol="own", maxIter=20).fit(unit).clusterCenters())
     shared = spark.sparkContext.broadcast(centers)
-    assigned_schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("f", T.ArrayType(T.DoubleType())),
-                                    T.StructField("own", T.IntegerType()),
-                                    T.StructField("probes", T.ArrayType(T.IntegerType()))])
 
-    def nearest_clusters(batches):
-        c = shared.value
-        c_sq = (c * c).sum(axis=1)
+    def nearest(batches):
         for b in batches:
-            m = _matrix(list(b["f"]))
-            u = m / np.sqrt((m * m).sum(axis=1))[:, None]
-            d = c_sq[None, :] - 2.0 * (u @ c.T)
-            order = np.argsort(d, axis=1, kind="stable")[:, :max_probe]
-            yield pd.DataFrame({"id": b["id"], "f": b["f"], "own": order[:, 0].astype(np.int32),
-                                "probes": [row.astype(np.int32) for row in order]})
-
-    assigned = base.mapInPandas(nearest_clusters, assigned_schema).persist()
+            yield pd.DataFrame({"id": b["id"], "f": b["f"], "cluster": _cluster_order(b["f"], shared.value)[:, 0]})
+
+    cand = base.mapInPandas(nearest, "id long, f array<double>, cluster int")
+    members = np.zeros(len(centers), dtype=np.int64)
+    for r in cand.groupBy("cluster").count().collect():
+        members[r["cluster"]] = r["count"]
     if n_probe is None:
-        n_probe = calibrate_probes(assigned, base, k, target_recall, sample_queries, seed, max_probe)
-        if n_probe is None:
-            exact = base.select("id", F.col("f").alias("features"))
-            return top_k_dot(exact, exact, k, out_query=out_query, out_cand=out_cand, cosine=True, exclude_self=True)
-    probe = min(n_probe, n_clusters)
-    cand = assigned.select("id", "f", F.col("own").alias("cluster"))
-    qry = assigned.select(F.col("id").alias("qid"), F.col("f").alias("qf"),
-                          F.explode(F.slice("probes", 1, probe)).alias("cluster"))
+        n_probe = calibrate_probes(base, cand, shared, k, target_recall, sample_queries, seed)
+
+    def probed(batches):
+        for b in batches:
+            order = _cluster_order(b["f"], shared.value)
+            enough = (np.cumsum(members[order], axis=1) <= k).sum(axis=1) + 1
+            yield pd.DataFrame({"qid": b["id"], "qf": b["f"], "probes": [o[:max(n_probe, e)] for o, e in zip(order, enough)]})
+
+    qry = base.mapInPandas(probed, "qid long, qf array<double>, probes array<int>").select("qid", "qf", F.explode("probes").alias("cluster"))
     # One row per cluster: its size on each side decides how finely it is cut.
     sizes = (cand.groupBy("cluster").agg(F.count(F.lit(1)).alias("nc"))
              .join(qry.groupBy("cluster").agg(F.count(F.lit(1)).alias("nq")), "cluster", "full")
@@ -108,8 +101,6 @@ def approx_top_k_cosine(items: DataFrame, k: int, *, out_query: str = "movie_id"
               .withColumn("qsub", seq("qs")).drop("cs", "qs"))
     qry_b = (qry.join(sizes, "cluster").withColumn("qsub", F.pmod(F.xxhash64("qid"), F.col("qs")))
              .withColumn("csub", seq("cs")).drop("cs", "qs"))
-    schema = T.StructType([T.StructField(out_query, T.LongType()), T.StructField("rank", T.IntegerType()),
-                           T.StructField(out_cand, T.LongType()), T.StructField("score", T.DoubleType())])
     names = schema.fieldNames()
 
     def search(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
@@ -125,33 +116,28 @@ def approx_top_k_cosine(items: DataFrame, k: int, *, out_query: str = "movie_id"
     return merged.select(out_query, F.col("rank").cast("int"), out_cand, "score")
 
 
-def calibrate_probes(assigned: DataFrame, base: DataFrame, k: int, target_recall: float, sample_queries: int,
-                     seed: int, max_probe: int) -> int | None:
+def calibrate_probes(base: DataFrame, owners: DataFrame, shared, k: int, target_recall: float, sample_queries: int, seed: int) -> int:
     """Smallest probe count whose recall on a query sample reaches ``target_recall``.
 
     Exact neighbours are computed for a seeded sample of about
     ``sample_queries`` vectors. A true neighbour is found with p probes exactly
     when its own cluster is among the query's first p clusters, so recall for
     every p comes from one join and one small aggregate (a row per probe
-    position). Returns None when ``max_probe`` probes fall short; the caller
-    then searches exactly rather than return lists below the target.
+    position). All clusters together always reach the target.
     """
-    n = base.count()
-    fraction = min(1.0, sample_queries / max(n, 1))
-    sample = base.sample(fraction=fraction, seed=seed).select("id", F.col("f").alias("features"))
-    everything = base.select("id", F.col("f").alias("features"))
-    truth = top_k_dot(sample, everything, k, out_query="qid", out_cand="cid", cosine=True, exclude_self=True)
-    probes = assigned.select(F.col("id").alias("qid"), "probes")
-    owners = assigned.select(F.col("id").alias("cid"), F.col("own").alias("cluster"))
-    found_at = (truth.join(probes, "qid").join(owners, "cid")
-                .select(F.array_position("probes", F.col("cluster")).alias("pos")))
-    hist = {r["pos"]: r["n"] for r in found_at.groupBy("pos").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(hist.values())
-    if total == 0:
-        return 1
-    found = 0
-    for p in range(1, max_probe + 1):
-        found += hist.get(p, 0)
-        if found / total >= target_recall:
-            return p
-    return None
+    def ranked(batches):
+        for b in batches:
+            yield pd.DataFrame({"qid": b["id"], "probes": list(_cluster_order(b["f"], shared.value))})
+
+    sample = base.sample(fraction=min(1.0, sample_queries / max(base.count(), 1)), seed=seed)
+    truth = top_k_dot(sample.select("id", F.col("f").alias("features")), base.select("id", F.col("f").alias("features")), k,
+                      out_query="qid", out_cand="cid", cosine=True, exclude_self=True)
+    found_at = (truth.join(sample.mapInPandas(ranked, "qid long, probes array<int>"), "qid")
+                .join(owners.select(F.col("id").alias("cid"), "cluster"), "cid")
+                .groupBy(F.array_position("probes", F.col("cluster")).alias("at")).count().orderBy("at").collect())
+    total, found = sum(r["count"] for r in found_at), 0
+    for r in found_at:
+        found += r["count"]
+        if found >= target_recall * total:
+            return int(r["at"])
+    return 1

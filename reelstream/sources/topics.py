@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream import schemas
@@ -75,23 +75,30 @@ def to_records(messages: DataFrame, topic: Topic, time_col: str | None = None) -
         F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
         F.lit(topic.name).alias("topic"),
         F.pmod(F.xxhash64(part_key), F.lit(topic.partitions)).cast("int").alias("partition"),
-        ts.cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"))
+        ts.cast("timestamp").alias("timestamp"), F.lit(0).alias("timestampType"), *[c for c in messages.columns if c == "offset"])
+
+
+def origin_offset() -> Column:
+    """An offset for a message made from one record of another topic: unique, rising with the record's own offset."""
+    return F.col("offset") * (1 << 16) + F.col("partition")
 
 
 def publish(messages: DataFrame, topic: Topic, time_col: str | None = None, mode: str = "append") -> None:
     """Write a batch of (key, value) messages to a topic.
 
-    File topics are written ordered by ``time_col`` within each file and get
-    offsets that rise with it within a partition and go on from earlier publishes.
+    File topics are cut into files by ``time_col`` and sorted by it, so offsets
+    rise with time and go on from earlier publishes, and the number of writing
+    tasks follows the session's shuffle partitions. Kafka gets each key's
+    messages in the order of ``time_col``.
     """
     if topic.fmt == "kafka":
+        if time_col:
+            messages = messages.repartition("key").sortWithinPartitions(time_col)
         (messages.select(F.col("key").cast("binary"), F.col("value").cast("binary"))
          .write.format("kafka").options(**topic.options).option("topic", topic.name).save())
         return
     recs = to_records(messages, topic, time_col)
-    # Each file is written in time order; offsets follow file order, so they also
-    # rise with time within every topic partition the file holds.
-    recs = recs.repartition(topic.partitions, "partition").sortWithinPartitions("timestamp")
+    recs = recs.repartitionByRange("timestamp").sortWithinPartitions("timestamp")
     spark, first = messages.sparkSession, 0
     if mode == "append" and fs.list_children(spark, topic.path):
         first = spark.read.schema(schemas.TOPIC).parquet(topic.path).agg(F.max("offset")).first()[0]
@@ -101,16 +108,17 @@ def publish(messages: DataFrame, topic: Topic, time_col: str | None = None, mode
 
 
 def publish_stream(messages: DataFrame, topic: Topic, checkpoint: str, trigger: dict, query_name: str | None = None):
-    """Start a streaming query appending (key, value) messages to a topic.
+    """Start a streaming query appending (key, value, offset) messages to a topic.
 
     File topics use Spark's file sink, whose commit log makes output
-    exactly-once across restarts from the checkpoint.
+    exactly-once across restarts from the checkpoint. ``offset`` must be unique
+    and repeatable, such as ``origin_offset``; Kafka numbers messages itself.
     """
     if topic.fmt == "kafka":
         w = (messages.select(F.col("key").cast("binary"), F.col("value").cast("binary")).writeStream
              .format("kafka").options(**topic.options).option("topic", topic.name))
     else:
-        recs = to_records(messages, topic).withColumn("offset", F.lit(None).cast("long"))
+        recs = to_records(messages, topic)
         w = recs.select([f.name for f in schemas.TOPIC.fields]).writeStream.format("parquet").option(
             "path", topic.path)
     w = w.option("checkpointLocation", checkpoint).trigger(**trigger)

@@ -24,7 +24,7 @@ from reelstream.plans.events import activity_topic
 from reelstream.plans.ingest import movies_of
 from reelstream.plans.recommend import factors_of
 from reelstream.session import new_work_dir
-from reelstream.sources.topics import Topic, publish_stream, read_topic, subscribe
+from reelstream.sources.topics import Topic, origin_offset, publish_stream, read_topic, subscribe
 from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish
 
 PREDICTION_FIELDS = ["user_id", "movie_id", "prediction", "title", "genres"]
@@ -47,18 +47,19 @@ def score_ids(records: DataFrame) -> DataFrame:
 
 
 def predictions(decoded: DataFrame, model: FactorModel, movies: DataFrame) -> DataFrame:
-    """Scored, catalogue-enriched predictions for decoded (user_id, movie_id) rows."""
-    ids = decoded.select(F.col("user_id").cast("long").alias("user_id"), F.col("movie_id").cast("long").alias("movie_id"))
+    """Scored, catalogue-enriched predictions for decoded (user_id, movie_id) rows, with the offset to publish them at."""
+    ids = decoded.select(F.col("user_id").cast("long").alias("user_id"), F.col("movie_id").cast("long").alias("movie_id"),
+                         origin_offset().alias("offset"))
     scored = model.transform(ids)
     out = scored.join(movies.select("movie_id", "title", "genres"), "movie_id")
     # Scored ids were checked to fit 32 bits, so the casts back cannot overflow.
     return out.select(F.col("user_id").cast("int").alias("user_id"), F.col("movie_id").cast("int").alias("movie_id"),
-                      "prediction", "title", "genres")
+                      "prediction", "title", "genres", "offset")
 
 
 def as_messages(preds: DataFrame) -> DataFrame:
     return preds.select(message_key("user_id", "movie_id", "prediction").alias("key"),
-                        encode_json(*PREDICTION_FIELDS).alias("value"))
+                        encode_json(*PREDICTION_FIELDS).alias("value"), "offset")
 
 
 def start_score_stream(spark: SparkSession, source: Topic, sink: Topic, model: FactorModel, movies: DataFrame,

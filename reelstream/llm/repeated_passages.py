@@ -39,6 +39,8 @@ BUCKETS_PER_TASK = 8
 GRAM_SLOTS = 1 << 22
 # A gram is frequent when its slot holds at least this share of all grams, 16 times the average slot.
 FREQUENT = 16 / GRAM_SLOTS
+# Grams seen less often in a task burden no bucket and are not reported.
+LEAST_SEEN = 8
 ROW = "bucket int, doc long, lo int, hi int, places binary, strings binary"
 NULL_KEY = -(1 << 63)
 PLACE = np.dtype([("doc", "<i8"), ("word", "<i4"), ("bytes", "<i4")])
@@ -84,7 +86,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams = window_hashes(find_words(data, offsets).hashes(), GRAM)
             counts += np.bincount((grams % np.uint64(GRAM_SLOTS)).astype(np.int64), minlength=GRAM_SLOTS)
     total = counts.sum()
-    slots = np.flatnonzero((counts > 0) & (counts >= FREQUENT * total))
+    slots = np.flatnonzero(counts >= max(LEAST_SEEN, FREQUENT * total))
     yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), pa.array(np.append(counts[slots], total))], names=["slot", "n"])
 
 

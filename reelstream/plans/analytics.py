@@ -17,6 +17,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstream.functions.checks import evaluate_once
 from reelstream.functions.text import norm_tag
 from reelstream.functions.timefmt import utc_date, utc_month, utc_year, window_start
 from reelstream.operators.stats import running_count_and_mean, top_n_per_group
@@ -82,7 +83,7 @@ def best_movies_per_genre(ratings: DataFrame, movies: DataFrame, min_ratings: in
 
 
 def normalised_tags(tags: DataFrame) -> DataFrame:
-    return tags.withColumn("norm_tag", norm_tag("tag")).where(F.col("norm_tag") != "")
+    return evaluate_once(tags, norm_tag=norm_tag("tag")).where(F.col("norm_tag") != "")
 
 
 def tag_usage(tags: DataFrame) -> DataFrame:

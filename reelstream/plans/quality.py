@@ -96,21 +96,23 @@ def scoring_coverage(records: DataFrame, user_factors: DataFrame, item_factors:
     Every activity record lands in exactly one bucket: rejected (undecodable or
     ids outside [1, 2^31)), cold (user or movie without factors), uncatalogued
     (movie missing from the catalogue) or scored. The buckets add up to the
-    day's records, which makes the silent drops of the stream visible.
+    day's records, which makes the silent drops of the stream visible. Rejected
+    records have no ids, so they are counted without going through the joins.
     """
     ids = score_ids(records).select("arrival", F.col("user_id").cast("long").alias("user_id"),
                                     F.col("movie_id").cast("long").alias("movie_id"), "reason")
     users = user_factors.select(F.col("id").alias("user_id"), F.lit(True).alias("_u"))
     items = item_factors.select(F.col("id").alias("movie_id"), F.lit(True).alias("_i"))
     cat = movies.select("movie_id", F.lit(True).alias("_c"))
-    j = ids.join(users, "user_id", "left").join(items, "movie_id", "left").join(cat, "movie_id", "left")
-    rejected = F.col("reason").isNotNull()
-    cold = ~rejected & (F.col("_u").isNull() | F.col("_i").isNull())
-    uncatalogued = ~rejected & ~cold & F.col("_c").isNull()
-    return j.groupBy(utc_date("arrival").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_records"), F.count_if(rejected).alias("n_rejected"),
-        F.count_if(cold).alias("n_cold"), F.count_if(uncatalogued).alias("n_uncatalogued"),
-        F.count_if(~rejected & ~cold & ~uncatalogued).alias("n_scored"))
+    valid = ids.where(F.col("reason").isNull())
+    j = valid.join(users, "user_id", "left").join(items, "movie_id", "left").join(cat, "movie_id", "left")
+    fate = (F.when(F.col("_u").isNull() | F.col("_i").isNull(), "cold")
+            .when(F.col("_c").isNull(), "uncatalogued").otherwise("scored"))
+    fates = j.select("arrival", fate.alias("fate")).unionByName(
+        ids.where(F.col("reason").isNotNull()).select("arrival", F.lit("rejected").alias("fate")))
+    return fates.groupBy(utc_date("arrival").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        *[F.count_if(F.col("fate") == f).alias(f"n_{f}") for f in ("rejected", "cold", "uncatalogued", "scored")])
 
 
 # ---------------------------------------------------------------- runners over a data folder

@@ -88,10 +88,13 @@ def scored_tag_pairs(tags: DataFrame, user_factors: DataFrame, item_factors: Dat
 
 def top_movies_for_one_user(ratings: DataFrame, user_factors: DataFrame, item_factors: DataFrame,
                             user_id: int, k: int = K) -> DataFrame:
-    """Top k movies for one user who has ratings and a vector; no rows otherwise."""
+    """Top k movies for one user who has ratings and a vector; no rows otherwise.
+
+    The user's vector goes to the movies, not the movies to the user.
+    """
     known = ratings.where(F.col("user_id") == user_id).select("user_id").limit(1)
     one = subset(user_factors.where(F.col("id") == user_id), known, "user_id")
-    return top_movies_for_users(one, item_factors, k)
+    return top_movies_for_users(one, item_factors, k, strategy="queries")
 
 
 # ---------------------------------------------------------------- runners over a data folder

@@ -19,7 +19,7 @@ from reelstream.operators.keyed import keep_first
 from reelstream.operators.validate import classify_events
 from reelstream.plans.events import EVENT_COLUMNS, activity_topic
 from reelstream.plans.ingest import movies_of
-from reelstream.operators.topk import DEFAULT_BROADCAST_BYTES, CandidateMatrix, top_k_dot
+from reelstream.operators.topk import DEFAULT_BROADCAST_BYTES, CandidateMatrix, MatrixTooLarge, top_k_dot
 from reelstream.plans.recommend import factors_of, subset
 from reelstream.session import new_work_dir
 from reelstream.sources.tables import KeyedTable
@@ -141,7 +141,8 @@ def start_genre_windows(spark: SparkSession, source: Topic, movies: DataFrame, o
     rates = rating_events(valid_events(subscribe(spark, source))).withWatermark("timestamp", lateness)
     # A redelivered event is the same rating: keep one copy while its window can still change.
     rates = rates.dropDuplicatesWithinWatermark(["user_id", "movie_id", "rating", "timestamp"])
-    mg = movies.select("movie_id", F.explode("genres").alias("genre"))
+    # Parsed once and held for the whole run, not once in each micro-batch.
+    mg = movies.select("movie_id", F.explode("genres").alias("genre")).cache()
     j = rates.join(mg, "movie_id")
     agg = j.groupBy(F.window("timestamp", width).alias("w"), "genre").agg(
         F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings"))
@@ -159,18 +160,21 @@ def start_active_user_lists(spark: SparkSession, source: Topic, user_factors: Da
     """Top-k movies for every user the first time it is active; each user's list is emitted once."""
     users = valid_events(subscribe(spark, source)).select("user_id").dropDuplicates(["user_id"])
     # The movie matrix is collected and broadcast once per run when it is under the
-    # broadcast bound; larger catalogues use the blocked plan in every micro-batch.
+    # broadcast bound; for larger catalogues each micro-batch picks a plan by its own users.
     try:
         movies = CandidateMatrix(item_factors, broadcast_bytes)
-    except ValueError:
+    except MatrixTooLarge:
         movies = None
 
+    vectors = user_factors.cache()
+
     def emit(batch: DataFrame, batch_id: int) -> None:
-        users = subset(user_factors, batch, "user_id")
+        users = subset(vectors, batch, "user_id")
         if movies is not None:
             lists = movies.top_k(users, k, "user_id", "movie_id")
         else:
-            lists = top_k_dot(users, item_factors, k, out_query="user_id", out_cand="movie_id", strategy="blocked")
+            lists = top_k_dot(users, item_factors, k, out_query="user_id", out_cand="movie_id",
+                              broadcast_bytes=broadcast_bytes)
         lists.select("user_id", "rank", "movie_id", F.col("score").cast("float").alias("score")).write.mode(
             "overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
 

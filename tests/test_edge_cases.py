@@ -167,6 +167,9 @@ def test_saving_over_an_existing_folder_needs_overwrite(spark, tmp_path):
     model.save(path, overwrite=True)
     loaded = FactorModel.load(spark, path)
     assert loaded.cold_start_strategy == "nan" and loaded.rank == 1
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "user_id bigint, movie_id bigint")
+    scores = {r.movie_id: r.prediction for r in loaded.transform(pairs).collect()}
+    assert scores[2] == 1.0 and scores[3] != scores[3]      # no vector: kept as NaN
     table = str(tmp_path / "table")
     write_table(spark.range(3), table)
     with pytest.raises(Exception):

@@ -40,3 +40,19 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     p = plan(df)
     assert "ReadSchema: struct<userId:string>" in p
     assert "PushedFilters: [IsNotNull(userId), EqualTo(userId,3)]" in p
+
+
+def test_each_tag_is_normalised_once(spark, sf0001):
+    p = plan(analytics.tag_usage(ingest.tags_of(spark, sf0001)))
+    assert len(re.findall("ArrowEvalPython", p)) == 1
+
+
+def test_one_users_list_shuffles_only_that_users_ratings(spark, sf0001):
+    from reelstream.plans.recommend import factors_of, top_movies_for_one_user
+
+    users, movies = factors_of(spark, sf0001)
+    ratings = ingest.ratings_of(spark, sf0001)
+    p = plan(ratings.where(F.col("user_id") == 3))
+    below = p[p.index("Exchange"):]
+    assert re.search(r"Filter .*= 3\)", below)
+    assert top_movies_for_one_user(ratings, users, movies, 3).count() == 10

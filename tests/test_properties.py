@@ -34,7 +34,7 @@ def brute_top_k(q, c, k, cosine=False, exclude_self=False):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "blocked"])
+@pytest.mark.parametrize("strategy", ["broadcast", "queries", "blocked"])
 def test_top_k_plans_equal_brute_force_with_ties(spark, strategy):
     rng = np.random.default_rng(7)
     # Small integer factors make many exact ties across the k-th place.
@@ -46,6 +46,22 @@ def test_top_k_plans_equal_brute_force_with_ties(spark, strategy):
     assert got == brute_top_k(users, items, 5)
 
 
+def test_candidates_stream_past_the_queries_when_only_those_fit(spark):
+    rng = np.random.default_rng(13)
+    movies = [(int(i), rng.integers(-2, 3, 3).astype(float).tolist()) for i in range(12)]
+    users = [(int(i), rng.integers(-2, 3, 3).astype(float).tolist()) for i in range(500)]
+    uf = spark.createDataFrame(users, "id bigint, features array<float>").repartition(7)
+    itf = spark.createDataFrame(movies, "id bigint, features array<float>")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "9")     # many batches in each task
+    try:
+        top = recommend.top_users_for_movies(uf, itf, 4, broadcast_bytes=12 * 4 * 8)
+        assert "FlatMapCoGroupsInPandas" not in top._jdf.queryExecution().toString()
+        got = sorted(tuple(r) for r in top.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == brute_top_k(movies, users, 4)
+
+
 def test_blocked_cosine_excluding_self_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     items = [(int(i), rng.normal(size=4).round(2).tolist()) for i in range(50)] + [(99, [0.0, 0.0, 0.0, 0.0])]

@@ -120,6 +120,11 @@ def _bitmap(prints: DataFrame) -> np.ndarray:
     return bitmap_of(prints.select(F.pmod(F.col("hash"), F.lit(BITMAP_BITS))), BITMAP_BITS)
 
 
+def _split(spelled: str) -> list[str]:
+    """The words of a fingerprint; only the single ASCII space that joined them separates them again."""
+    return spelled.split(" ") if spelled else []
+
+
 def _shared(a: Sequence[str], b: Sequence[str]) -> int:
     n = 0
     for x, y in zip(a, b):
@@ -135,8 +140,8 @@ def _extended(hit: pd.DataFrame, item: pd.DataFrame) -> pd.DataFrame:
     out = np.zeros((len(hit), 2), dtype=np.int64)
     rows = zip(hit["at"], hit["span"], hit["before"], hit["after"], item["before"], item["after"])
     for i, (at, span, before, after, item_before, item_after) in enumerate(rows):
-        left = _shared(before.split()[::-1], item_before.split()[::-1])
-        right = _shared(after.split(), item_after.split())
+        left = _shared(_split(before)[::-1], _split(item_before)[::-1])
+        right = _shared(_split(after), _split(item_after))
         if right >= min(span, GRAM) and left + right >= span:
             out[i] = at - left, at + right
     return pd.DataFrame(out, columns=["lo", "hi"])

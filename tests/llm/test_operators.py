@@ -59,6 +59,16 @@ def test_benchmark_overlap(make_docs, spark, texts):
     assert {r.doc_id for r in clean.collect()} == {k for k, v in got.items() if v[1] == 0}
 
 
+def test_non_ascii_white_space_is_part_of_a_word(make_docs, spark):
+    # Made-up texts: ten shared words, one of them only a no-break space, and nine of which one holds such a space.
+    items = {1: "a b c d \u00a0 e f g h i", 2: "10\u00a0km q r s t u v w x other"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    docs = [(1, f"so {items[1]} on"), (2, "see 10\u00a0km q r s t u v w x end")]
+    got = {r.doc_id: (r.n_words, r.n_hit, list(r["items"])) for r in decontamination.overlaps(make_docs(docs), benchmark).collect()}
+    assert got == {1: (12, 10, ["1"]), 2: (11, 0, [])}
+    assert got == {k: brute.overlap(t, items, decontamination.SPAN) for k, t in docs}
+
+
 @pytest.mark.parametrize("full", [20_000, 3])
 def test_near_duplicates(make_docs, full):
     base = brute.random_texts(3, 12, vocabulary=3000, longest=400)

@@ -2,7 +2,7 @@
 
 Patterns propose candidate spans. Where a greedy pattern has run two values
 together ("+1 (212) 555-0100 4111111111111111") and fails its own check, stricter
-forms propose the values inside it. Four labelers then vote on every candidate,
+forms propose the values inside it, from every group of digits on. Four labelers then vote on every candidate,
 each for, against or not at all: the value's form, its check digits or ranges, a
 gazetteer of known prefixes and domains, and the characters and words around it.
 Expectation-maximisation estimates how reliable each labeler is without any
@@ -40,6 +40,8 @@ FORMS = {
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])",
     "phone": r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])",
 }
+# How far the search for forms moves on after a find: the next one may begin at the next group of digits.
+FIRST_DIGITS = r"\+?+[0-9]++"
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 WELL_FORMED = {
     "email": r"^[A-Za-z0-9](?:[A-Za-z0-9_%+-]|\.(?!\.))*@(?:[A-Za-z0-9][A-Za-z0-9-]*\.)+[A-Za-z]{2,}$",
@@ -83,24 +85,26 @@ def passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add) % 10 == 0
 
 
-def _found(text: Column, pattern: str) -> Column:
-    """All matches, and of the text before, between and after them: length, end and beginning."""
+def _found(text: Column, pattern: str, group: int = 0) -> Column:
+    """All matches, or one group of each, and of the text before, between and after them: length, end and beginning."""
     gaps = F.transform(F.split(text, pattern, -1), lambda g: F.struct(
         F.char_length(g).alias("n"), F.right(g, F.lit(30)).alias("tail"), F.left(g, F.lit(2)).alias("head")))
-    return F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"), gaps.alias("gaps"))
+    return F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values"), gaps.alias("gaps"))
 
 
-def _located(df: DataFrame, found: str, within: Sequence[str]) -> DataFrame:
+def _located(df: DataFrame, found: str, within: Sequence[str], passed: str = "") -> DataFrame:
     """One row for each match in the column ``found``: at (code points before it), value, tail, head.
 
-    ``within`` identifies the text that was searched.
+    ``within`` identifies the text that was searched. Where values can overlap,
+    the pattern ``passed`` gives the part of a value that its match took up.
     """
     n = F.size(f"{found}.values")
     rows = df.where(n > 0).select(*[c for c in df.columns if c != found], F.posexplode(F.arrays_zip(
         F.col(f"{found}.values").alias("value"), F.slice(f"{found}.gaps", F.lit(1), n).alias("before"),
         F.slice(f"{found}.gaps", F.lit(2), n).alias("after"))).alias("i", "m"))
     up_to = Window.partitionBy(*within).orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-    at = F.sum(F.col("m.before.n") + F.char_length("m.value")).over(up_to) - F.char_length("m.value")
+    length = F.char_length(F.regexp_extract("m.value", passed, 0) if passed else "m.value")
+    at = F.sum(F.col("m.before.n") + length).over(up_to) - length
     return rows.select(*[c for c in rows.columns if c != "m"], at.alias("at"), F.col("m.value").alias("value"),
                        F.col("m.before.tail").alias("tail"), F.col("m.after.head").alias("head"))
 
@@ -123,20 +127,24 @@ def search(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def candidates(searched: DataFrame) -> DataFrame:
-    """Candidate spans with the labelers' votes, from the result of ``search``."""
+    """Candidate spans with the labelers' votes, from the result of ``search``.
+
+    ``outer`` numbers the plain match that a span is or lies in. Values inside a
+    failed match are candidates when they pass the check; they can overlap.
+    """
     plain = _checked(_located(searched.select("row", F.explode("kinds").alias("k")).select("row", "k.kind", "k.found"),
                               "found", ["row", "kind"]))
-    plain = plain.select("row", "kind", "i", "at", "value", "tail", "head", "digits", "ok", F.col("ok").alias("plain"))
+    plain = plain.select("row", "kind", F.col("i").alias("outer"), "at", "value", "tail", "head", "digits", "ok", F.col("ok").alias("plain"))
     inner = plain.where(~F.col("ok") & (F.length("digits") >= 13)).select(
-        "row", "kind", F.col("i").alias("outer"), F.col("at").alias("from"), F.col("tail").alias("outer_tail"),
-        _by_kind({k: _found(F.col("value"), p) for k, p in FORMS.items()}, F.lit(None)).alias("found"))
-    inner = _checked(_located(inner, "found", ["row", "kind", "outer"])).select(
-        "row", "kind", "i", (F.col("from") + F.col("at")).alias("at"), "value",
+        "row", "kind", "outer", F.col("at").alias("from"), F.col("tail").alias("outer_tail"),
+        _by_kind({k: _found(F.col("value"), f"(?=({p})){FIRST_DIGITS}", 1) for k, p in FORMS.items()}, F.lit(None)).alias("found"))
+    inner = _checked(_located(inner, "found", ["row", "kind", "outer"], FIRST_DIGITS)).where("ok").select(
+        "row", "kind", "outer", (F.col("from") + F.col("at")).alias("at"), "value",
         F.concat("outer_tail", "tail").alias("tail"), "head", "digits", "ok", F.lit(False).alias("plain"))
     both = plain.withColumn("inner", F.lit(False)).unionByName(inner.withColumn("inner", F.lit(True)))
     glued = F.col("tail").rlike(r"[A-Za-z0-9_=\"'/#]$") | F.col("head").rlike(r"^[A-Za-z0-9_]")
     return both.select(
-        "row", "kind", "at", F.char_length("value").alias("length"), F.length("digits").alias("n_digits"), "plain", "inner",
+        "row", "kind", "outer", "at", F.char_length("value").alias("length"), F.length("digits").alias("n_digits"), "plain", "inner",
         _vote(_by_kind({k: F.col("value").rlike(p) for k, p in WELL_FORMED.items()}, F.lit(False))).alias("form"),
         F.when(F.col("kind") == "email", SILENT).otherwise(_vote(F.col("ok"))).alias("check"),
         _vote(_by_kind({k: F.col("value").rlike(p) for k, p in GAZETTEER.items()}, F.lit(False))).alias("gazetteer"),
@@ -199,19 +207,27 @@ def span_probability(spans: DataFrame) -> DataFrame:
     return scored.select(*spans.columns, (1 / (1 + F.exp(-F.col("odds")))).alias("probability"))
 
 
+def _apart(spans: Column) -> Column:
+    """Spans without those that overlap an earlier one in the array."""
+    return F.aggregate(spans, F.slice(spans, 1, 0), lambda kept, s: F.when(
+        F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])), kept).otherwise(F.array_append(kept, s)))
+
+
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", least: float = 0.5) -> DataFrame:
     """For each row of ``docs``: key and ``spans``, an array of (rank of the kind, start, end, kind, plain).
 
     Positions count code points; the end is exclusive. Spans of a kind don't
-    overlap. ``plain`` marks those that pass the plain pattern and check; others
+    overlap; the most probable ones stay, then the first. ``plain`` marks those that pass the plain pattern and check; others
     have a probability of at least ``least``. Null and empty texts have none.
     """
     rows = search(docs, key, text)
     spans = span_probability(saved(candidates(rows), "personal-data"))
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("int")
-    kept = spans.where(F.col("plain") | (F.col("inner") & (F.col("probability") >= least))).groupBy("row").agg(
-        F.sort_array(F.collect_list(F.struct(rank.alias("rank"), F.col("at").alias("start"), (F.col("at") + F.col("length")).alias("end"),
-                                             "kind", "plain"))).alias("spans"))
+    likely = spans.where(F.col("plain") | (F.col("inner") & (F.col("probability") >= least))).repartition("row")
+    apart = likely.groupBy("row", "kind", "outer").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("probability")).alias("doubt"), F.col("at").alias("start"), (F.col("at") + F.col("length")).alias("end"), "plain"))).alias("spans"))
+    kept = apart.select("row", "kind", F.explode(_apart(F.col("spans"))).alias("s")).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct(rank.alias("rank"), "s.start", "s.end", "kind", "s.plain"))).alias("spans"))
     return rows.select("row", "key").join(kept, "row", "left").select(
         F.col("key").alias(key), F.coalesce("spans", F.array().cast(kept.schema["spans"].dataType)).alias("spans"))
 

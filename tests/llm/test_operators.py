@@ -215,7 +215,15 @@ def test_personal_data(make_docs):
     got = sorted((r.doc_id, [(s.kind, s.start, s.end, s.plain) for s in r.spans]) for r in personal_data.personal_data(make_docs(texts)).collect())
     plain = [(k, [s[:3] for s in spans if s[3]]) for k, spans in got]
     assert plain == [(1, [("email", 7, 29), ("ip", 33, 43)]), (2, []), (3, [("card", 5, 24)]), (4, []), (5, []), (6, []), (6, [("phone", 0, 14)])]
-    assert {s[:3] for s in got[1][1]} <= {("phone", 5, 22), ("card", 23, 42)}
+    assert {s[:3] for s in got[1][1]} == {("phone", 5, 22), ("card", 23, 42)}
+
+
+def test_card_after_other_groups_of_digits(make_docs):
+    # Made-up numbers. In the third text the four groups from 2002 on pass the check digit too, but no card begins with 20.
+    texts = [(1, "2025 4111 1111 1111 1111"), (2, "4111 1111 1111 1111 2025 5500-0000-0000-0004"), (3, "2002 4111 1111 1111 1111"),
+             (4, "2025 4111 1111 1111 1112")]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.personal_data(make_docs(texts)).collect()}
+    assert got == {1: [("card", 5, 24)], 2: [("card", 0, 19), ("card", 25, 44)], 3: [("card", 5, 24)], 4: []}
 
 
 def test_chat_round_trip_and_loss_mask(spark):

@@ -39,8 +39,9 @@ BUCKETS_PER_TASK = 8
 GRAM_SLOTS = 1 << 22
 # A gram is frequent when its slot holds at least this share of all grams, 16 times the average slot.
 FREQUENT = 16 / GRAM_SLOTS
-# Grams seen less often in a task burden no bucket and are not reported.
+# Grams seen less often in all texts together burden no bucket.
 LEAST_SEEN = 8
+COUNT_PARTS = 64
 ROW = "bucket int, doc long, lo int, hi int, places binary, strings binary"
 NULL_KEY = -(1 << 63)
 PLACE = np.dtype([("doc", "<i8"), ("word", "<i4"), ("bytes", "<i4")])
@@ -79,22 +80,45 @@ def later(order: np.ndarray, new: np.ndarray, doc: np.ndarray, word: np.ndarray)
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(slot, n) for each slot that is frequent among the grams of this task, and their total as slot -1."""
-    counts = np.zeros(GRAM_SLOTS, dtype=np.int64)
+    """How many grams of this task fall into each slot: (part, total, counts) for each run of slots.
+
+    Counts are packed by byte position, as nearly all of their upper bytes are zero.
+    """
+    counts = np.zeros(GRAM_SLOTS, dtype="<i8")
     for batch in batches:
         for _, _, data, offsets in text_groups(batch.column(0)):
             grams = window_hashes(find_words(data, offsets).hashes(), GRAM)
             counts += np.bincount((grams % np.uint64(GRAM_SLOTS)).astype(np.int64), minlength=GRAM_SLOTS)
-    total = counts.sum()
-    slots = np.flatnonzero(counts >= max(LEAST_SEEN, FREQUENT * total))
-    yield pa.RecordBatch.from_arrays([pa.array(np.append(slots, -1)), pa.array(np.append(counts[slots], total))], names=["slot", "n"])
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    counts = counts.reshape(COUNT_PARTS, -1)
+    total = counts.sum(axis=1)
+    parts = np.flatnonzero(total)
+    packed = [squeeze(counts[p].view(np.uint8).reshape(-1, 8).T.tobytes()) for p in parts]
+    yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array(total[parts], pa.int64()), pa.array(packed, pa.binary())],
+                                     names=["part", "total", "counts"])
+
+
+def _full_slots(least: float) -> Callable:
+    """(part, counts) rows, all of a part in one task, to the slots that hold at least ``least`` grams."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        expand = zstandard.ZstdDecompressor().decompress
+        counts = np.zeros((COUNT_PARTS, GRAM_SLOTS // COUNT_PARTS), dtype="<i8")
+        for batch in batches:
+            for part, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                planes = np.frombuffer(expand(packed.as_py()), dtype=np.uint8).reshape(8, -1)
+                counts[part] += np.ascontiguousarray(planes.T).view("<i8").ravel()
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(counts >= least), pa.int64())], names=["slot"])
+    return run
 
 
 def frequent_grams(texts: DataFrame) -> np.ndarray:
     """A bitmap of the slots of frequent grams, from all texts in the only column of ``texts``."""
-    counts = saved(texts.mapInArrow(_count_grams, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")), "repeated-passages")
-    total = counts.where("slot = -1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    return bitmap_of(counts.where((F.col("slot") >= 0) & (F.col("n") >= FREQUENT * total)).select("slot"), GRAM_SLOTS)
+    counts = saved(texts.mapInArrow(_count_grams, "part int, total long, counts binary"), "repeated-passages")
+    total = counts.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+    tasks = min(COUNT_PARTS, shuffle_partitions(texts.sparkSession))
+    slots = counts.select("part", "counts").repartitionById(tasks, F.pmod("part", F.lit(tasks))).mapInArrow(
+        _full_slots(max(LEAST_SEEN, FREQUENT * total)), "slot long")
+    return bitmap_of(slots, GRAM_SLOTS)
 
 
 def _strings(texts: pa.Array, docs: np.ndarray, window: int, frequent: np.ndarray) -> tuple[list[bytes], list[np.ndarray]]:

@@ -48,6 +48,14 @@ def test_a_frequent_phrase_does_not_gather_its_surroundings(make_docs):
     assert np.unique(least, return_counts=True)[1].max() > 1000
 
 
+def test_frequent_grams_do_not_depend_on_the_partitions(make_docs):
+    texts = [f"a{i} b{i} to be or not c{i} d{i}" for i in range(120)]
+    docs = make_docs(list(enumerate(texts))).select("text")
+    many, one = (repeated_passages.frequent_grams(docs.repartition(n)) for n in (40, 1))
+    assert np.array_equal(many, one)
+    assert np.bitwise_count(one).sum() == 1
+
+
 def test_benchmark_overlap(make_docs, spark, texts):
     items = {i: t for i, t in enumerate(brute.random_texts(1, 12)[:10])} | {50: "w1 W2", 51: "w5", 52: None, 53: "", 54: "..", 55: "w1 w2 w3 w4 w5"}
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")

@@ -12,8 +12,9 @@ often each position is set in the whole corpus.
 Fingerprints are probed under each partition's value and its neighbours within the
 threshold, and pairs that meet are verified on all 64 bits. Within a bucket only a
 spanning forest of links is emitted. Fingerprints of an overfull bucket go through
-a second exact search instead: two values within 2 bits have a common neighbour at
-distance 1, and no value has more than 65 of those.
+a second exact search instead: two values within d bits have a common neighbour
+within d / 2 bits of each, rounded down for one and up for the other. For 2 bits
+that makes 65 neighbours of each value, for 3 or 4 bits 2,081.
 """
 
 from __future__ import annotations
@@ -234,13 +235,21 @@ def _then_none(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | N
     yield None
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each fingerprint itself and with each single bit changed."""
-    changes = np.append(np.uint64(0), np.uint64(1) << np.arange(BITS, dtype=np.uint64))
-    for batch in batches:
-        values = batch.column(0).to_numpy().view(np.uint64)
-        for change in changes:
-            yield pa.RecordBatch.from_arrays([pa.array((values ^ change).view(np.int64)), batch.column(1)], names=["near", "doc"])
+def _neighbours(most: int) -> Callable:
+    """(print, doc) rows to one (near, doc, root) row for each value within half of ``most`` bits, rounded up.
+
+    ``root`` is the doc where the distance is at most half of ``most`` rounded down, so that any
+    other doc at the same value is within ``most`` bits of it.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = batch.column(0).to_numpy().view(np.uint64)
+            for n in range((most + 1) // 2 + 1):
+                root = batch.column(1) if n <= most // 2 else pa.nulls(len(values), pa.int64())
+                for bits in combinations(range(BITS), n):
+                    near = values ^ np.uint64(sum(1 << b for b in bits))
+                    yield pa.RecordBatch.from_arrays([pa.array(near.view(np.int64)), batch.column(1), root], names=["near", "doc", "root"])
+    return run
 
 
 def linked_prints(prints: DataFrame, most: int = MOST_BITS, full: int = FULL_BUCKET) -> DataFrame:
@@ -248,14 +257,12 @@ def linked_prints(prints: DataFrame, most: int = MOST_BITS, full: int = FULL_BUC
 
     Not every pair is listed, but all that are close enough are connected.
     """
-    if most != 2:
-        raise ValueError("overfull buckets can only be searched for a distance of 2")
     probes = prints.select("print", "doc").mapInArrow(_probes(plan(prints, most)), "bucket long, print long, doc long")
     found = saved(probes.repartition(shuffle_partitions(prints.sparkSession), "bucket").sortWithinPartitions("bucket")
                   .mapInArrow(_links(most, full), "a long, b long, print long"), "near-duplicates")
     near = found.where("print IS NOT NULL").select("print", F.col("a").alias("doc")).distinct().mapInArrow(
-        _neighbours, "near long, doc long")
-    second = near.select("doc", F.min("doc").over(Window.partitionBy("near")).alias("least")).where("doc != least")
+        _neighbours(most), "near long, doc long, root long")
+    second = near.select("doc", F.min("root").over(Window.partitionBy("near")).alias("least")).where("doc != least")
     return found.where("b IS NOT NULL").select("a", "b").unionByName(second.select(F.col("doc").alias("a"), F.col("least").alias("b")))
 
 

@@ -109,6 +109,17 @@ def test_all_close_fingerprints_are_connected(spark, full):
     assert {i: got.get(i, i) for i in prints} == expected
 
 
+@pytest.mark.parametrize("most", [0, 1, 3])
+@pytest.mark.parametrize("full", [20_000, 4])
+def test_other_distances_connect_all_close_fingerprints(spark, most, full):
+    draw = np.random.default_rng(6)
+    centres = [int(c) for c in draw.integers(0, 2**63, 4)]
+    values = sorted({c ^ sum(1 << int(b) for b in draw.choice(63, n, replace=False)) for c in centres for n in (0, 1, 2, 3, 4, 5) * 4})
+    links = near_duplicates.linked_prints(spark.createDataFrame([(v, i) for i, v in enumerate(values)], "print long, doc long"), most, full)
+    got = {r.node: r.component for r in components.components(links).collect()}
+    assert {i: got.get(i, i) for i in range(len(values))} == brute.groups(dict(enumerate(values)), most)
+
+
 def test_thresholds_cover_every_pair_within_the_distance():
     differ = np.full(64, 0.5)
     for m in (1, 2, 3, 4):

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from reelstream.operators.keyed import keep_first, keep_latest
+from reelstream.session import new_work_dir
 from reelstream.sources import fs
 
 
@@ -32,6 +33,16 @@ def write_table(df: DataFrame, path: str, overwrite: bool = False, partition_by:
     writer.parquet(path)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a new folder of ``job`` in the shared work area and read back.
+
+    For tables that several later steps or rounds read: they survive a lost executor.
+    """
+    path = new_work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class KeyedTable:
     """A Parquet table with a primary key and a 'latest wins' order."""
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream import schemas
-from reelstream.sources import fs
+from reelstream.sources import fs, record_stream
 
 
 @dataclass
@@ -39,11 +39,12 @@ def read_topic(spark: SparkSession, topic: Topic) -> DataFrame:
     return df.select([f.name for f in schemas.TOPIC.fields])
 
 
-def subscribe(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None) -> DataFrame:
+def subscribe(spark: SparkSession, topic: Topic, max_per_trigger: int | None = None, progress: str | None = None) -> DataFrame:
     """A streaming DataFrame over a topic from its earliest record.
 
-    ``max_per_trigger`` caps each micro-batch: offsets for Kafka, files for
-    file topics.
+    ``max_per_trigger`` caps the records of each micro-batch. For file topics this
+    needs ``progress``, a folder that only this stream uses; without it, and for
+    topics that a stream writes, the cap counts files.
     """
     if topic.fmt == "kafka":
         r = (spark.readStream.format("kafka").options(**topic.options).option("subscribe", topic.name)
@@ -51,6 +52,10 @@ def subscribe(spark: SparkSession, topic: Topic, max_per_trigger: int | None = N
         if max_per_trigger:
             r = r.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return r.load()
+    if max_per_trigger and progress and not fs.exists(spark, os.path.join(topic.path, "_spark_metadata")):
+        record_stream.register(spark)
+        return (spark.readStream.format(record_stream.FORMAT).option("path", topic.path).option("progress", progress)
+                .option("limit", str(max_per_trigger)).load())
     r = spark.readStream.schema(schemas.TOPIC)
     if max_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_per_trigger))

@@ -16,7 +16,7 @@ from reelstream.plans.archive import ARCHIVE_COLUMNS, classify_predictions
 from reelstream.plans.events import prediction_topic
 from reelstream.session import new_work_dir
 from reelstream.sources.topics import Topic, subscribe
-from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish
+from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish, records_progress
 
 
 ARCHIVE_SCHEMA = ("day string, partition int, offset bigint, user_id int, movie_id int, prediction float, title string, "
@@ -26,11 +26,15 @@ ARCHIVE_SCHEMA = ("day string, partition int, offset bigint, user_id int, movie_
 def start_archive(spark: SparkSession, source: Topic, archive_path: str, quarantine_path: str,
                   checkpoint_dir: str, trigger: dict | None = None, max_per_trigger: int | None = None):
     trigger = trigger or {"processingTime": "5 seconds"}
-    decoded = classify_predictions(subscribe(spark, source, max_per_trigger))
-    good = decoded.where(F.col("reason").isNull()).select(*ARCHIVE_COLUMNS)
+
+    def decoded(query: str) -> DataFrame:
+        progress = records_progress(os.path.join(checkpoint_dir, query), trigger)
+        return classify_predictions(subscribe(spark, source, max_per_trigger, progress))
+
+    good = decoded("archive").where(F.col("reason").isNull()).select(*ARCHIVE_COLUMNS)
     q1 = (good.writeStream.format("parquet").partitionBy("day").option("path", archive_path)
           .option("checkpointLocation", os.path.join(checkpoint_dir, "archive")).trigger(**trigger).start())
-    bad = decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "value_text", "reason")
+    bad = decoded("quarantine").where(F.col("reason").isNotNull()).select("partition", "offset", "value_text", "reason")
     q2 = (bad.writeStream.format("parquet").option("path", quarantine_path)
           .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine")).trigger(**trigger).start())
     return q1, q2

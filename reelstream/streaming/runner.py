@@ -30,5 +30,10 @@ def finish(*queries) -> None:
             raise err
 
 
+def records_progress(checkpoint: str, trigger: dict | None) -> str | None:
+    """Where a live stream counts the records it has read; bounded runs have no limit in records."""
+    return None if "availableNow" in (trigger or CATCH_UP) else f"{checkpoint}-records"
+
+
 def checkpoint_for(work_dir: str, name: str) -> str:
     return os.path.join(work_dir, "_checkpoints", name)

@@ -25,7 +25,7 @@ from reelstream.plans.ingest import movies_of
 from reelstream.plans.recommend import factors_of
 from reelstream.session import new_work_dir
 from reelstream.sources.topics import Topic, origin_offset, publish_stream, read_topic, subscribe
-from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish
+from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish, records_progress
 
 PREDICTION_FIELDS = ["user_id", "movie_id", "prediction", "title", "genres"]
 
@@ -79,11 +79,15 @@ def start_score_stream(spark: SparkSession, source: Topic, sink: Topic, model: F
     users = model.user_factors.repartition(parts, "id").cache()
     model = FactorModel(users, model.item_factors.cache(), model.rank,
                         model.cold_start_strategy, model.user_col, model.item_col)
-    decoded = score_ids(subscribe(spark, source, max_per_trigger))
-    good = decoded.where(F.col("reason").isNull())
+
+    def decoded(query: str) -> DataFrame:
+        progress = records_progress(os.path.join(checkpoint_dir, query), trigger)
+        return score_ids(subscribe(spark, source, max_per_trigger, progress))
+
+    good = decoded("predictions").where(F.col("reason").isNull())
     q1 = publish_stream(as_messages(predictions(good, model, movies)), sink,
                         os.path.join(checkpoint_dir, "predictions"), trigger)
-    bad = decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "value_text", "reason")
+    bad = decoded("quarantine").where(F.col("reason").isNotNull()).select("partition", "offset", "value_text", "reason")
     q2 = (bad.writeStream.format("parquet").option("path", quarantine_path)
           .option("checkpointLocation", os.path.join(checkpoint_dir, "quarantine")).trigger(**trigger).start())
     return q1, q2

@@ -25,7 +25,7 @@ from reelstream.plans.ingest import ratings_of, ratings_table, tags_table
 from reelstream.session import new_work_dir
 from reelstream.sources.tables import KeyedTable
 from reelstream.sources.topics import Topic, read_topic, subscribe
-from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish, run_batches
+from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish, records_progress, run_batches
 
 QUARANTINE = T.StructType([
     T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
@@ -85,7 +85,7 @@ def start_stream_to_tables(spark: SparkSession, source: Topic, store_dir: str, c
             ratings.snapshot(spark, batch_id)
             tags.snapshot(spark, batch_id)
 
-    return run_batches(subscribe(spark, source, max_per_trigger), upsert, checkpoint, trigger)
+    return run_batches(subscribe(spark, source, max_per_trigger, records_progress(checkpoint, trigger)), upsert, checkpoint, trigger)
 
 
 def start_latest_predictions(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
@@ -100,7 +100,7 @@ def start_latest_predictions(spark: SparkSession, source: Topic, table_path: str
         if snapshot_due(batch_id, snapshot_every):
             table.snapshot(spark, batch_id)
 
-    return run_batches(subscribe(spark, source, max_per_trigger), upsert, checkpoint, trigger)
+    return run_batches(subscribe(spark, source, max_per_trigger, records_progress(checkpoint, trigger)), upsert, checkpoint, trigger)
 
 
 def latest_prediction_rows(records: DataFrame) -> DataFrame:

@@ -182,9 +182,9 @@ def table_of_prints(benchmark: DataFrame, item: str, item_text: str) -> DataFram
 def without_overlap(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that share no span with the benchmark, columns unchanged."""
     hit = overlaps(docs, benchmark, key, text).where("n_hit > 0").select(
-        F.col(key).alias("_hit_key"), F.col("text_hash").alias("_hit_text")).distinct()
-    same = F.col(key).eqNullSafe(F.col("_hit_key")) & (F.xxhash64(F.col(text)) == F.col("_hit_text"))
-    return docs.join(hit, same, "left_anti")
+        F.col(key).alias("key"), "text_hash").distinct()
+    same = F.col(f"doc.`{key}`").eqNullSafe(F.col("hit.key")) & (F.xxhash64(F.col(f"doc.`{text}`")) == F.col("hit.text_hash"))
+    return docs.alias("doc").join(hit.alias("hit"), same, "left_anti")
 
 
 def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:

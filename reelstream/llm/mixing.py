@@ -79,11 +79,10 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
 
 def mixed(docs: DataFrame, key: str = "doc_id", source: str = "source", **options) -> DataFrame:
     """The rows of ``docs`` as the mix takes them: each repeated as often as it is taken, columns unchanged."""
-    taken = mix(docs, key=key, source=source, **options).where("copies > 0").select(
-        F.col("key").alias("_mix_key"), F.col("source").alias("_mix_source"), F.col("copies").alias("_mix_copies"))
-    same = F.col(key).eqNullSafe(F.col("_mix_key")) & F.col(source).eqNullSafe(F.col("_mix_source"))
-    return (docs.join(taken, same).withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), F.col("_mix_copies"))))
-            .select(*[F.col(f"`{c}`") for c in docs.columns]))
+    taken = mix(docs, key=key, source=source, **options).where("copies > 0").select("key", "source", "copies")
+    same = F.col(f"doc.`{key}`").eqNullSafe(F.col("taken.key")) & F.col(f"doc.`{source}`").eqNullSafe(F.col("taken.source"))
+    rows = docs.alias("doc").join(taken.alias("taken"), same).select(F.struct("doc.*").alias("row"), "taken.copies")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -293,12 +293,12 @@ def first_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", **op
     The marked rows are written first, so that Spark knows their size when it
     chooses how to join them.
     """
-    rows = near_duplicates(docs, key, text, **options).select(F.col(key).alias("_key"), F.col("text_hash").alias("_text"), "component")
-    marks = saved(rows.where("_key IS NOT NULL").groupBy("_key", "_text").agg(
-        F.max(F.col("_key") != F.col("component")).alias("_moved"), F.count(F.lit(1)).alias("_n")).where("_moved OR _n > 1"), "near-duplicates")
-    same = (F.col(key).cast("long") == F.col("_key")) & (F.xxhash64(F.col(text)) == F.col("_text"))
-    repeated = docs.join(marks.where("NOT _moved"), same, "left_semi").dropDuplicates([key, text])
-    return docs.join(marks, same, "left_anti").unionByName(repeated)
+    rows = near_duplicates(docs, key, text, **options).select(F.col(key).alias("key"), "text_hash", "component")
+    marks = saved(rows.where("key IS NOT NULL").groupBy("key", "text_hash").agg(
+        F.max(F.col("key") != F.col("component")).alias("moved"), F.count(F.lit(1)).alias("n")).where("moved OR n > 1"), "near-duplicates")
+    same = (F.col(f"doc.`{key}`").cast("long") == F.col("mark.key")) & (F.xxhash64(F.col(f"doc.`{text}`")) == F.col("mark.text_hash"))
+    repeated = docs.alias("doc").join(marks.where("NOT moved").alias("mark"), same, "left_semi").dropDuplicates([key, text])
+    return docs.alias("doc").join(marks.alias("mark"), same, "left_anti").unionByName(repeated)
 
 
 def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:

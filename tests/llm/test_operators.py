@@ -135,6 +135,29 @@ def test_components_of_a_path_and_a_star(spark):
     assert got == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 130)}
 
 
+def test_components_that_tasks_join_piece_by_piece(spark, monkeypatch):
+    """Tasks that hold three edges at a time need rounds to join long paths."""
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", 3)
+    draw = np.random.default_rng(1).permutation(90)
+    edges = [(int(draw[i]), int(draw[i + 1])) for i in range(89) if i % 30 != 29]
+    got = {r.node: r.component for r in components.components(spark.createDataFrame(edges, "a long, b long").repartition(5)).collect()}
+    least = {int(n): int(min(draw[i // 30 * 30:i // 30 * 30 + 30])) for i, n in enumerate(draw)}
+    assert got == {n: c for n, c in least.items() if n != c}
+
+
+def test_columns_may_bear_any_name(make_docs, spark):
+    """Names that joins inside the operators use for their own columns."""
+    text = " ".join(f"word{i}" for i in range(30))
+    docs = make_docs([(1, text), (2, text), (3, f"{text} {text[::-1]}")])
+    for name in ("_key", "_mix_key", "_hit_key", "copies", "moved", "n", "text_hash", "taken", "doc", "mark", "hit", "col"):
+        docs = docs.withColumn(name, F.lit("clash"))
+    bench = spark.createDataFrame([("a", text[::-1])], "item_id string, text string")
+    assert [r.doc_id for r in near_duplicates.first_of_each(docs).orderBy("doc_id").collect()] == [1, 3]
+    assert [r.doc_id for r in decontamination.without_overlap(docs, bench).orderBy("doc_id").collect()] == [1, 2]
+    mixed = mixing.mixed(docs, share=1.0)
+    assert mixed.columns == docs.columns and mixed.count() == 3
+
+
 def test_quality_rules(make_docs, texts):
     got = {r.doc_id: r for r in quality_rules.ledger(make_docs(texts)).collect()}
     for key, text in texts:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelstream.llm.decontamination import without_overlap
 from reelstream.llm.mixing import mixed
 from reelstream.llm.near_duplicates import first_of_each
-from reelstream.llm.quality_model import fit, learning_rows, measured, quality_score
+from reelstream.llm.quality_model import fit, held_out, learning_rows, measured, quality_score
 from reelstream.llm.sharding import assign_shards, even_weights
 from reelstream.llm.storage import saved, table
 
@@ -23,7 +23,8 @@ SHARDS = 8
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled documents in ``data_dir``."""
-    model = fit(learning_rows(spark, data_dir, measured(table(spark, data_dir, "documents"))))
+    learned_from = table(spark, data_dir, "documents").where(~held_out(F.col("doc_id")))
+    model = fit(learning_rows(spark, data_dir, measured(learned_from)))
     return docs.where(quality_score(model, F.col("text")) >= 0.5)
 
 

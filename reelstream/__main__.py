@@ -82,13 +82,11 @@ def main(argv: list[str] | None = None) -> None:
         res.metrics.show(truncate=False)
         print(f"excluded rows with ids of 2^31 or more: {res.excluded_rows}")
     elif a.cmd == "score-stream":
-        from pyspark.ml.recommendation import ALSModel
-
-        from reelstream.operators.factor_model import FactorModel
         from reelstream.plans.ingest import catalogue
+        from reelstream.plans.selection import any_model
         from reelstream.sources.files import read_input
         from reelstream.streaming.score import start_score_stream
-        model = FactorModel.from_als(ALSModel.load(a.model))
+        model = any_model(spark, a.model)
         movies = catalogue(read_input(spark, a.input, "movies", a.format))
         qs = start_score_stream(spark, topic("activity", a.topic_in), topic("predictions", a.topic_out), model, movies,
                                 os.path.join(a.work, "quarantine"), os.path.join(a.work, "checkpoints"),
@@ -110,14 +108,12 @@ def main(argv: list[str] | None = None) -> None:
         start_latest_predictions(spark, topic("predictions", a.topic_in), a.table, os.path.join(a.work, "checkpoints", "latest"),
                                  {"processingTime": a.trigger}).awaitTermination()
     elif a.cmd == "recommend":
-        from pyspark.ml.recommendation import ALSModel
-
-        from reelstream.operators.factor_model import FactorModel
         from reelstream.plans.ingest import catalogue
+        from reelstream.plans.selection import any_model
         from reelstream.plans.serving import titled_lists
         from reelstream.sources.files import read_input
         users = spark.createDataFrame([(u,) for u in a.user], "user_id bigint") if a.user else None
-        titled_lists(FactorModel.from_als(ALSModel.load(a.model)), catalogue(read_input(spark, a.input, "movies", a.format)),
+        titled_lists(any_model(spark, a.model), catalogue(read_input(spark, a.input, "movies", a.format)),
                      users).write.mode(mode).parquet(a.output)
     elif a.cmd == "run":
         catalog.QUERIES[a.query](spark, a.input).write.mode(mode).parquet(a.output)

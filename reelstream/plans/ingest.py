@@ -19,7 +19,7 @@ from reelstream.operators.keyed import keep_latest
 from reelstream.operators.validate import classify_ratings, classify_tags
 from reelstream.session import new_work_dir
 from reelstream.sources.files import read_input
-from reelstream.sources.tables import KeyedTable, write_table
+from reelstream.sources.tables import KeyedTable, write_version
 
 REJECT_COLUMNS = ["source", "user_text", "movie_text", "value_text", "time_text", "reason"]
 
@@ -109,15 +109,16 @@ def links_table(path: str) -> KeyedTable:
 def run_load_activity(spark: SparkSession, input_dir: str, store_dir: str, fmt: str = "parquet") -> None:
     """Load the rating and tag files into the ``ratings`` and ``tags`` tables of a store.
 
-    A repeated load replaces the earlier one (same load label), so loading the
-    same files twice gives the same tables. Invalid rows are written to
+    A repeated load replaces the earlier one once it is finished, so loading the
+    same files twice gives the same tables, and readers always find a whole one.
+    Both are stored in user order. Invalid rows are written to
     ``rejected_activity`` with their reason.
     """
     raw_r = read_input(spark, input_dir, "ratings", fmt)
     raw_t = read_input(spark, input_dir, "tags", fmt)
-    ratings_table(os.path.join(store_dir, "ratings")).put(keyed_ratings(raw_r), "base")
-    tags_table(os.path.join(store_dir, "tags")).put(keyed_tags(raw_t), "base")
-    write_table(rejected_activity(raw_r, raw_t), os.path.join(store_dir, "rejected_activity"), overwrite=True)
+    ratings_table(os.path.join(store_dir, "ratings")).put(keyed_ratings(raw_r), "base", in_order=True)
+    tags_table(os.path.join(store_dir, "tags")).put(keyed_tags(raw_t), "base", in_order=True)
+    write_version(rejected_activity(raw_r, raw_t), os.path.join(store_dir, "rejected_activity"))
 
 
 def run_load_catalogue(spark: SparkSession, input_dir: str, store_dir: str, fmt: str = "parquet") -> None:
@@ -126,8 +127,8 @@ def run_load_catalogue(spark: SparkSession, input_dir: str, store_dir: str, fmt:
     raw_l = read_input(spark, input_dir, "links", fmt)
     movies_table(os.path.join(store_dir, "movies")).put(catalogue(raw_m), "base")
     links_table(os.path.join(store_dir, "links")).put(typed_links_table(raw_l), "base")
-    write_table(rejected_movies(raw_m), os.path.join(store_dir, "rejected_movies"), overwrite=True)
-    write_table(rejected_links(raw_l), os.path.join(store_dir, "rejected_links"), overwrite=True)
+    write_version(rejected_movies(raw_m), os.path.join(store_dir, "rejected_movies"))
+    write_version(rejected_links(raw_l), os.path.join(store_dir, "rejected_links"))
 
 
 # ---------------------------------------------------------------- runners over a data folder

@@ -61,6 +61,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or path
 
 
+def lasting_dir(spark: SparkSession, *names: str) -> str:
+    """A folder under the shared checkpoint folder that is the same in every session.
+
+    Spark gives each session a folder of its own below the configured one.
+    """
+    root = checkpoint_root(spark)
+    return os.path.join(spark.conf.get("spark.checkpoint.dir", None) or os.path.dirname(root), "reelstream", *names)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)

@@ -1,10 +1,11 @@
 """Keyed tables on Parquet.
 
-A keyed table is a folder of loads, ``<table>/load=<label>/``; reading it
-applies the keyed upsert, so the newest version of each key wins no matter in
-which load it sits. Writing a load under an existing label replaces that load
-(idempotent replays), and no write ever rewrites files another reader may be
-scanning. ``compact`` folds all loads into a new table folder.
+A keyed table is a folder of loads, ``<table>/load=<label>/version=<n>/``; reading
+it applies the keyed upsert, so the newest version of each key wins no matter in
+which load it sits. Writing a load under an existing label adds a version, and
+readers take the newest finished one. They never see a half-written load, a failed
+one changes nothing, and files that another reader may be scanning stay.
+``compact`` folds all loads into a new table folder.
 
 Streams label loads with their micro-batch id. ``snapshot(n)`` writes the
 resolved table as ``load=snap-<n>``; reads then take the newest snapshot and
@@ -43,6 +44,19 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_version(df: DataFrame, folder: str, options: dict[str, str] | None = None) -> None:
+    """Write ``df`` as the next version in ``folder``; readers see it once it is finished."""
+    taken = [int(n.split("=")[1]) for n in fs.list_children(df.sparkSession, folder) if n.startswith("version=")]
+    df.write.options(**(options or {})).parquet(os.path.join(folder, f"version={max(taken, default=0) + 1}"))
+
+
+def newest_version(spark: SparkSession, folder: str) -> str | None:
+    """Path of the newest finished version in ``folder``: Spark writes the marker of a finished one last."""
+    versions = sorted((int(n.split("=")[1]) for n in fs.list_children(spark, folder) if n.startswith("version=")), reverse=True)
+    paths = (os.path.join(folder, f"version={v}") for v in versions)
+    return next((p for p in paths if fs.exists(spark, os.path.join(p, "_SUCCESS"))), None)
+
+
 class KeyedTable:
     """A Parquet table with a primary key and a 'latest wins' order."""
 
@@ -54,15 +68,22 @@ class KeyedTable:
         self.order = list(order)
         self.earliest_wins = earliest_wins
 
-    def put(self, df: DataFrame, label: str | int) -> None:
-        """Write one load; a load written again under the same label replaces it."""
-        cols = [f.name for f in self.schema.fields]
-        df.select(*cols).write.mode("overwrite").parquet(os.path.join(self.path, f"load={label}"))
+    def put(self, df: DataFrame, label: str | int, in_order: bool = False) -> None:
+        """Write one load; a load written again under the same label replaces it once it is finished.
+
+        With ``in_order`` rows are written in the order of the key, with Bloom
+        filters on its first column, so that looking up one value reads few pages.
+        """
+        rows, options = df.select(*[f.name for f in self.schema.fields]), {}
+        if in_order:
+            rows = rows.repartitionByRange(self.keys[0]).sortWithinPartitions(*self.keys)
+            options[f"parquet.bloom.filter.enabled#{self.keys[0]}"] = "true"
+        write_version(rows, os.path.join(self.path, f"load={label}"), options)
 
     def loads(self, spark: SparkSession) -> list[str]:
-        """Finished loads: those with the marker that Spark writes last."""
+        """Loads with a finished version."""
         return [n for n in fs.list_children(spark, self.path)
-                if n.startswith("load=") and fs.exists(spark, os.path.join(self.path, n, "_SUCCESS"))]
+                if n.startswith("load=") and newest_version(spark, os.path.join(self.path, n))]
 
     def live_loads(self, spark: SparkSession, upto: int | None = None) -> list[str]:
         """Loads a read must scan: the newest snapshot, later numbered loads and named loads.
@@ -95,7 +116,7 @@ class KeyedTable:
         live = self.live_loads(spark, upto)
         if not live:
             return spark.createDataFrame([], self.schema)
-        paths = [os.path.join(self.path, n) for n in live]
+        paths = [newest_version(spark, os.path.join(self.path, n)) for n in live]
         df = spark.read.schema(self.schema).option("basePath", self.path).parquet(*paths)
         return df.select(*[f.name for f in self.schema.fields])
 
@@ -106,7 +127,7 @@ class KeyedTable:
         rewrites the snapshot without reading it.
         """
         pick = keep_first if self.earliest_wins else keep_latest
-        self.put(pick(self.read_raw(spark, upto=batch_id), self.keys, self.order), f"snap-{batch_id}")
+        self.put(pick(self.read_raw(spark, upto=batch_id), self.keys, self.order), f"snap-{batch_id}", in_order=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table: one row per key, newest version winning."""
@@ -116,5 +137,5 @@ class KeyedTable:
     def compact(self, spark: SparkSession, new_path: str) -> "KeyedTable":
         """Fold every load into a single load of a new table folder and return it."""
         target = KeyedTable(new_path, self.schema, self.keys, self.order, self.earliest_wins)
-        target.put(self.read(spark), "base")
+        target.put(self.read(spark), "base", in_order=True)
         return target

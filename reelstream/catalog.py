@@ -6,9 +6,10 @@ line's ``run`` command looks queries up here.
 
 from __future__ import annotations
 
-from reelstream.plans import analytics, archive, events, ingest, model, quality, recommend, selection, serving
+from reelstream.plans import (analytics, archive, events, films, ingest, model, quality, recommend, selection, serving, shifts,
+                              uncertainty)
 from reelstream.streaming import archive as archive_stream
-from reelstream.streaming import score, state, tables
+from reelstream.streaming import score, state, tables, trending
 
 QUERIES = {
     "recommend_from_trained_model": serving.recommend_from_trained_model,
@@ -17,6 +18,13 @@ QUERIES = {
     "ranking_quality": selection.ranking_quality,
     "tune_factor_model": selection.tune_factor_model,
     "retrain_and_promote": selection.retrain_and_promote,
+    "rating_shifts": shifts.rating_shifts,
+    "model_error_by_genre": uncertainty.model_error_by_genre,
+    "serve_promoted_model": selection.serve_promoted_model,
+    "refresh_genre_dashboard": tables.refresh_genre_dashboard,
+    "merge_duplicate_movies": films.merge_duplicate_movies,
+    "recommendation_exposure": recommend.recommendation_exposure,
+    "stream_trending_movies": trending.stream_trending_movies,
     "rating_stats_per_movie": analytics.rating_stats_per_movie,
     "rating_histogram": analytics.rating_histogram,
     "user_activity_summary": analytics.user_activity_summary,

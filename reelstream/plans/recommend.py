@@ -163,3 +163,26 @@ def approx_similar_items(item_factors: DataFrame, k: int = K, **kw) -> DataFrame
 
 def approx_similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_similar_items(read_input(spark, data_dir, "item_factors"))
+
+
+def exposure(lists: DataFrame, item_factors: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """How often each catalogue movie is in a list and how often people rate it, as counts and as shares of all.
+
+    ``lists`` has one row per user, rank and movie. Movies that no list shows have zeros.
+    """
+    shown = lists.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_lists"), F.count_if(F.col("rank") == 1).alias("n_first"))
+    rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+    known = item_factors.select(F.col("id").alias("movie_id"), F.lit(True).alias("in_model")).distinct()
+    rows = (movies.select("movie_id", "title").join(known, "movie_id", "left").join(shown, "movie_id", "left").join(rated, "movie_id", "left")
+            .select("movie_id", "title", F.coalesce("in_model", F.lit(False)).alias("in_model"),
+                    *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_lists", "n_first", "n_ratings")]))
+    all_lists, all_ratings = (counts.agg(F.sum(c)).scalar() for counts, c in ((shown.join(movies, "movie_id", "left_semi"), "n_lists"),
+                                                                              (rated.join(movies, "movie_id", "left_semi"), "n_ratings")))
+    return rows.select(*rows.columns, F.try_divide("n_lists", all_lists).alias("list_share"), F.try_divide("n_ratings", all_ratings).alias("rating_share"))
+
+
+def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which films the ten-movie lists show, and which never, against how often people rate them."""
+    uf, itf = factors_of(spark, data_dir)
+    movies = movies_of(spark, data_dir)
+    return exposure(movies_with_titles(uf, itf, movies), itf, movies, ratings_of(spark, data_dir))

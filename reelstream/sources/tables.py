@@ -80,6 +80,10 @@ class KeyedTable:
             options[f"parquet.bloom.filter.enabled#{self.keys[0]}"] = "true"
         write_version(rows, os.path.join(self.path, f"load={label}"), options)
 
+    def load_path(self, spark: SparkSession, label: str | int) -> str | None:
+        """Files of one load, if it is finished."""
+        return newest_version(spark, os.path.join(self.path, f"load={label}"))
+
     def loads(self, spark: SparkSession) -> list[str]:
         """Loads with a finished version."""
         return [n for n in fs.list_children(spark, self.path)

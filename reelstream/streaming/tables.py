@@ -20,6 +20,7 @@ from reelstream.functions.parse import HALF_STAR_TEXTS
 from reelstream.operators.keyed import keep_latest
 from reelstream.operators.validate import classify_events
 from reelstream.plans.archive import classify_predictions
+from reelstream.plans.dashboard import GenreDashboard, rating_events_of
 from reelstream.plans.events import activity_topic, decoded_events, prediction_topic
 from reelstream.plans.ingest import ratings_of, ratings_table, tags_table
 from reelstream.session import new_work_dir
@@ -103,6 +104,17 @@ def start_latest_predictions(spark: SparkSession, source: Topic, table_path: str
     return run_batches(subscribe(spark, source, max_per_trigger, records_progress(checkpoint, trigger)), upsert, checkpoint, trigger)
 
 
+def start_stream_to_dashboard(spark: SparkSession, source: Topic, dashboard: GenreDashboard, movies: DataFrame, checkpoint: str,
+                              trigger: dict | None = None, max_per_trigger: int | None = None):
+    """Add live ratings to a genre dashboard. A repeated micro-batch changes nothing, as its events are known."""
+    movies = movies.select("movie_id", "genres").cache()
+
+    def add(batch: DataFrame, _: int) -> None:
+        dashboard.add(rating_events(decoded_events(batch)), movies)
+
+    return run_batches(subscribe(spark, source, max_per_trigger, records_progress(checkpoint, trigger)), add, checkpoint, trigger)
+
+
 def latest_prediction_rows(records: DataFrame) -> DataFrame:
     d = classify_predictions(records).where(
         F.col("reason").isNull() & F.col("user_id").isNotNull() & F.col("movie_id").isNotNull())
@@ -146,3 +158,11 @@ def merge_stream_ratings_into_table(spark: SparkSession, data_dir: str) -> DataF
     events = decoded_events(read_topic(spark, activity_topic(data_dir)))
     merged = run_merge_stream_ratings(spark, ratings_of(spark, data_dir), events, work)
     return merged.read(spark)
+
+
+def refresh_genre_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start a genre dashboard from history, add the live ratings, and return it."""
+    dashboard, movies = GenreDashboard(os.path.join(new_work_dir(spark, "genre_dashboard"), "table")), movies_of(spark, data_dir)
+    dashboard.add(rating_events_of(read_input(spark, data_dir, "ratings")), movies)
+    dashboard.add(rating_events(decoded_events(read_topic(spark, activity_topic(data_dir)))), movies)
+    return dashboard.read(spark)

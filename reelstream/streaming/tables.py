@@ -22,8 +22,9 @@ from reelstream.operators.validate import classify_events
 from reelstream.plans.archive import classify_predictions
 from reelstream.plans.dashboard import GenreDashboard, rating_events_of
 from reelstream.plans.events import activity_topic, decoded_events, prediction_topic
-from reelstream.plans.ingest import ratings_of, ratings_table, tags_table
+from reelstream.plans.ingest import movies_of, ratings_of, ratings_table, tags_table
 from reelstream.session import new_work_dir
+from reelstream.sources.files import read_input
 from reelstream.sources.tables import KeyedTable
 from reelstream.sources.topics import Topic, read_topic, subscribe
 from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish, records_progress, run_batches

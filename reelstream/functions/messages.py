@@ -61,3 +61,14 @@ def decode_typed_json(text: Column | str, schema: T.StructType) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     parsed = F.from_json(t, T.StructType([*schema.fields, T.StructField("_mistyped", T.StringType())]), {"columnNameOfCorruptRecord": "_mistyped"})
     return F.when(parsed["_mistyped"].isNull(), F.struct(*[parsed[f].alias(f) for f in schema.fieldNames()]))
+
+
+def with_new_fields(text: Column | str, schema: T.StructType) -> Column:
+    """The whole object as a variant when it has fields beside those of ``schema``, else null.
+
+    Later readers can query such fields with ``variant_get`` before anyone
+    declares them. An object that names a field twice gives null.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    known = F.array(*[F.lit(f) for f in schema.fieldNames()])
+    return F.when(F.size(F.array_except(F.json_object_keys(t), known)) > 0, F.try_parse_json(t))

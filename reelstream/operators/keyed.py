@@ -50,3 +50,20 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     cols += [F.col(f"_w._o{i}").alias(c) for i, c in enumerate(order)]
     cols += [F.col(f"_w.{c}").alias(c) for c in rest]
     return win.select(*cols).select(*df.columns)
+
+
+def changed_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """For a stream in update mode: in each micro-batch, the newest row of every key whose newest row is new.
+
+    The state holds the newest row of each key and the time of the micro-batch
+    that brought it. Repeated deliveries and versions that come too late leave
+    the state as it is and give no row.
+    """
+    rest = [c for c in stream.columns if c not in keys and c not in order]
+    # The current time is the same throughout a micro-batch, also when it is run again.
+    # Negated, it lets the first of several equal versions win.
+    brought = -F.unix_micros(F.current_timestamp())
+    timed = stream.withColumn("_brought", brought)
+    newest = timed.groupBy(*keys).agg(F.max(F.struct(*order, *rest, "_brought")).alias("_w"))
+    return newest.where(F.col("_w._brought") == brought).select(
+        *[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in stream.columns])

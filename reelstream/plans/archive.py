@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.functions.checks import evaluate_once, first_failure
-from reelstream.functions.messages import PREDICTION_SCHEMA, bytes_text, decode_typed_json, is_json_object
+from reelstream.functions.messages import PREDICTION_SCHEMA, bytes_text, decode_typed_json, is_json_object, with_new_fields
 from reelstream.functions.timefmt import day_label
 from reelstream.plans.events import prediction_topic
 from reelstream.sources.topics import read_topic
@@ -20,7 +20,10 @@ ARCHIVE_COLUMNS = ["day", "partition", "offset", "user_id", "movie_id", "predict
 
 
 def classify_predictions(records: DataFrame) -> DataFrame:
-    """Prediction records decoded, with arrival, archive day and a ``reason`` for undecodable ones."""
+    """Prediction records decoded, with arrival, archive day and a ``reason`` for undecodable ones.
+
+    ``message`` holds the whole message where it has fields that the columns leave out.
+    """
     df = records.select(day_label("timestamp").alias("day"), "partition", "offset",
                         F.col("timestamp").alias("arrival"), bytes_text("value").alias("value_text"))
     df = evaluate_once(df, _obj=is_json_object("value_text"), _p=decode_typed_json("value_text", PREDICTION_SCHEMA))
@@ -28,7 +31,8 @@ def classify_predictions(records: DataFrame) -> DataFrame:
     return df.select(
         "day", "partition", "offset", "arrival", "value_text", F.col("_p.user_id").alias("user_id"),
         F.col("_p.movie_id").alias("movie_id"), F.col("_p.prediction").alias("prediction"),
-        F.col("_p.title").alias("title"), F.col("_p.genres").alias("genres"), reason.alias("reason"))
+        F.col("_p.title").alias("title"), F.col("_p.genres").alias("genres"), reason.alias("reason"),
+        with_new_fields("value_text", PREDICTION_SCHEMA).alias("message"))
 
 
 def archived_rows(records: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Decoded predictions are written with Spark's file sink partitioned by
 ``day``, one folder per UTC arrival day; the sink's commit log keeps the
 archive exactly-once across restarts. Undecodable records go to a quarantine.
+A message with fields that the archive has no column for is also kept whole, as
+a variant, so that new fields can be queried back to the day they appeared.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from reelstream.streaming.runner import CATCH_UP, checkpoint_for, finish, record
 
 
 ARCHIVE_SCHEMA = ("day string, partition int, offset bigint, user_id int, movie_id int, prediction float, title string, "
-                  "genres array<string>")
+                  "genres array<string>, message variant")
 
 
 def start_archive(spark: SparkSession, source: Topic, archive_path: str, quarantine_path: str,
@@ -31,7 +33,7 @@ def start_archive(spark: SparkSession, source: Topic, archive_path: str, quarant
         progress = records_progress(os.path.join(checkpoint_dir, query), trigger)
         return classify_predictions(subscribe(spark, source, max_per_trigger, progress))
 
-    good = decoded("archive").where(F.col("reason").isNull()).select(*ARCHIVE_COLUMNS)
+    good = decoded("archive").where(F.col("reason").isNull()).select(*ARCHIVE_COLUMNS, "message")
     q1 = (good.writeStream.format("parquet").partitionBy("day").option("path", archive_path)
           .option("checkpointLocation", os.path.join(checkpoint_dir, "archive")).trigger(**trigger).start())
     bad = decoded("quarantine").where(F.col("reason").isNotNull()).select("partition", "offset", "value_text", "reason")
@@ -40,8 +42,10 @@ def start_archive(spark: SparkSession, source: Topic, archive_path: str, quarant
     return q1, q2
 
 
-def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path).select(*ARCHIVE_COLUMNS)
+def read_archive(spark: SparkSession, archive_path: str, with_messages: bool = False) -> DataFrame:
+    """The archived predictions; ``with_messages`` adds ``message``, the variant of messages with more fields."""
+    columns = [*ARCHIVE_COLUMNS, "message"] if with_messages else ARCHIVE_COLUMNS
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive_path).select(*columns)
 
 
 def archive_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

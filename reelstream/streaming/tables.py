@@ -1,9 +1,9 @@
 """Streaming activity and predictions into keyed tables.
 
-Each micro-batch is reduced to one row per key and written as a load of a
-keyed table labelled with the batch id. Replaying a batch rewrites the same
-load, so it changes nothing; reading the table applies the keyed upsert, so
-duplicate deliveries and arrival order do not matter.
+The stream's state knows the newest row of each key. A micro-batch writes only
+the rows that are newer, as a load of a keyed table labelled with the batch id, so
+repeated and late deliveries add nothing to the table. Replaying a batch rewrites
+the same load; reading the table applies the keyed upsert.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstream import schemas
 from reelstream.functions.parse import HALF_STAR_TEXTS
-from reelstream.operators.keyed import keep_latest
+from reelstream.operators.keyed import changed_rows, keep_latest
 from reelstream.operators.validate import classify_events
 from reelstream.plans.archive import classify_predictions
 from reelstream.plans.dashboard import GenreDashboard, rating_events_of
@@ -53,6 +53,27 @@ def tag_events(events: DataFrame) -> DataFrame:
         "user_id", "movie_id", F.col("value").alias("tag"), F.col("event_time").alias("timestamp"))
 
 
+TABLE_ROW_KEY = ["kind", "user_id", "movie_id", "tag", "partition", "offset"]
+
+
+def table_rows(records: DataFrame) -> DataFrame:
+    """Activity records as rows of the table that ``kind`` names: 'rate', 'tag' or 'rejected'.
+
+    Key columns that a table does not have are null, so one state serves all three.
+    """
+    rejected = F.col("reason").isNotNull()
+    rows = classify_events(records).withColumn("kind", F.when(rejected, "rejected").otherwise(F.col("event_type")))
+
+    def of(kind: str, column: str) -> Column:
+        return F.when(F.col("kind") == kind, F.col(column))
+
+    return rows.select(
+        "kind", F.when(~rejected, F.col("user_id")).alias("user_id"), F.when(~rejected, F.col("movie_id")).alias("movie_id"),
+        of("tag", "value").alias("tag"), of("rejected", "partition").alias("partition"), of("rejected", "offset").alias("offset"),
+        F.when(~rejected, F.col("event_time")).alias("timestamp"), of("rate", "value").cast("float").alias("rating"),
+        of("rejected", "value_text").alias("value_text"), "reason")
+
+
 def quarantine_table(path: str) -> KeyedTable:
     return KeyedTable(path, QUARANTINE, ["partition", "offset"], ["reason", "value_text"])
 
@@ -77,17 +98,17 @@ def start_stream_to_tables(spark: SparkSession, source: Topic, store_dir: str, c
     rejected = quarantine_table(os.path.join(store_dir, "rejected_events"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_events(batch).persist()
-        valid = classified.where(F.col("reason").isNull())
-        ratings.put(keep_latest(rating_events(valid), ratings.keys, ratings.order), batch_id)
-        tags.put(keep_latest(tag_events(valid), tags.keys, tags.order), batch_id)
-        rejected.put(classified.where(F.col("reason").isNotNull()).select(*QUARANTINE.fieldNames()), batch_id)
-        classified.unpersist()
+        batch = batch.persist()
+        ratings.put(batch.where("kind = 'rate'"), batch_id)
+        tags.put(batch.where("kind = 'tag'"), batch_id)
+        rejected.put(batch.where("kind = 'rejected'"), batch_id)
+        batch.unpersist()
         if snapshot_due(batch_id, snapshot_every):
             ratings.snapshot(spark, batch_id)
             tags.snapshot(spark, batch_id)
 
-    return run_batches(subscribe(spark, source, max_per_trigger, records_progress(checkpoint, trigger)), upsert, checkpoint, trigger)
+    records = subscribe(spark, source, max_per_trigger, records_progress(checkpoint, trigger))
+    return run_batches(changed_rows(table_rows(records), TABLE_ROW_KEY, ["timestamp", "rating"]), upsert, checkpoint, trigger, "update")
 
 
 def start_latest_predictions(spark: SparkSession, source: Topic, table_path: str, checkpoint: str,
@@ -97,12 +118,12 @@ def start_latest_predictions(spark: SparkSession, source: Topic, table_path: str
     table = latest_predictions_table(table_path)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = latest_prediction_rows(batch)
-        table.put(keep_latest(rows, table.keys, table.order), batch_id)
+        table.put(batch, batch_id)
         if snapshot_due(batch_id, snapshot_every):
             table.snapshot(spark, batch_id)
 
-    return run_batches(subscribe(spark, source, max_per_trigger, records_progress(checkpoint, trigger)), upsert, checkpoint, trigger)
+    rows = latest_prediction_rows(subscribe(spark, source, max_per_trigger, records_progress(checkpoint, trigger)))
+    return run_batches(changed_rows(rows, table.keys, table.order), upsert, checkpoint, trigger, "update")
 
 
 def start_stream_to_dashboard(spark: SparkSession, source: Topic, dashboard: GenreDashboard, movies: DataFrame, checkpoint: str,

@@ -5,7 +5,9 @@ each as long as its expected number of copies, and one random offset is added
 to the whole line; a document is taken once for each whole number that its
 stretch crosses. The number of copies therefore never differs from the expected
 number by one or more, and because neighbours on the line have similar sizes,
-the words taken come close to the target. Built-in functions only.
+the words taken come close to the target. A source of few documents can still miss
+it by a long one, so each source draws several offsets and uses the one that comes
+closest. Built-in functions only.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from reelstream.llm.numbering import with_position
 from reelstream.llm.storage import saved, table
 
 WORD = r"[^\x20\x09-\x0D]+"
+OFFSETS = 32
 
 
 def word_count(text: Column) -> Column:
@@ -69,12 +72,29 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     lined = with_position(narrow, ["source"], ["size", "key"], "position", "mixing")
     lined = saved(lined, "mixing")
     totals = lined.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(totals, weights, share, most).withColumnRenamed("source", "_source")
-    offset = F.pmod(F.xxhash64(F.coalesce("source", F.lit("\0null")), F.lit(seed)), F.lit(1 << 30)) / float(1 << 30)
+    targets = source_targets(totals, weights, share, most)
+    chosen = closest_offsets(lined, targets, seed)
+    return (lined.alias("line").join(chosen.alias("of"), F.col("line.source").eqNullSafe(F.col("of.source")))
+            .select("key", "line.source", "size", "source_size", "target", _copies(F.col("offset")).cast("int").alias("copies")))
+
+
+def _copies(offset: Column) -> Column:
+    """Whole numbers that a document's stretch crosses on its source's line."""
     each = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    copies = F.floor((F.col("position") + 1) * each + offset) - F.floor(F.col("position") * each + offset)
-    return (lined.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-            .select("key", "source", "size", "source_size", "target", copies.cast("int").alias("copies")))
+    return F.floor((F.col("position") + 1) * each + offset) - F.floor(F.col("position") * each + offset)
+
+
+def closest_offsets(lined: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """``targets`` with the ``offset``, of ``OFFSETS`` random ones, whose words come closest to the target."""
+    source = F.coalesce("source", F.lit("\0null"))
+    offsets = [F.pmod(F.xxhash64(source, F.lit(seed), F.lit(i)), F.lit(1 << 30)) / float(1 << 30) for i in range(OFFSETS)]
+    placed = (lined.alias("line").join(targets.alias("of"), F.col("line.source").eqNullSafe(F.col("of.source")))
+              .select("of.*", "position", "size"))
+    words = placed.groupBy("source", "source_size", "target").agg(
+        *[F.sum(_copies(offset) * F.col("size")).alias(f"words_{i}") for i, offset in enumerate(offsets)])
+    misses = [F.struct(F.abs(F.col(f"words_{i}") - F.col("target")).alias("miss"), offset.alias("offset"))
+              for i, offset in enumerate(offsets)]
+    return words.select("source", "source_size", "target", F.array_min(F.array(*misses))["offset"].alias("offset"))
 
 
 def mixed(docs: DataFrame, key: str = "doc_id", source: str = "source", **options) -> DataFrame:

@@ -1,15 +1,17 @@
 """Quality rules as a ledger of failure bits.
 
 Every rule is evaluated once for each document, over its whole text. The ledger
-keeps the measurements and one bit per failed rule. A policy is a named set of
-rules; applying another version of it, or asking what a rule costs, is a bitwise
-operation on the ledger and never reads the texts again.
+keeps the measurements and one bit per failed rule, and is stored as a table. A
+policy is a named set of rules, with limits of its own where it wants other ones.
+Applying another version of it, or asking what a rule costs, reads the ledger and
+never the texts: a bitwise operation, after the bits of rules with changed limits
+are set anew from the stored measurements.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.functions.shipping import ship_by_value
-from reelstream.llm.storage import table
+from reelstream.llm.storage import saved, table
 from reelstream.llm.words import IN_WORD, Words, byte_table, find_words, mix, text_groups, window_hashes
 
 ship_by_value(__name__)
@@ -28,29 +30,56 @@ CONTINUES = byte_table(bytes(range(128, 192)))
 LETTERS = byte_table(bytes([*range(65, 91), *range(97, 123), *range(128, 256)]))
 NOT_NEWLINE = byte_table(b"\n", inside=False)
 
-# Rules by name, in bit order: a condition on the measures that is true when the document fails.
-# New rules go to the end, so that bits in stored ledgers keep their meaning.
-RULES: Mapping[str, str] = {
-    "few_words": "n_words < 50",
-    "repeated_phrases": "100 * n_repeat_words > 50 * n_words",
-    "many_symbols": "10 * n_symbols > n_words",
-    "repeated_lines": "2 * n_dup_lines > n_lines",
-    "short_words": "word_chars < 2 * n_words",
-    "long_words": "word_chars > 20 * n_words",
-    "few_letters": "10 * n_letter_words < 7 * n_words",
+
+@dataclass(frozen=True)
+class Rule:
+    """A condition on the measures that is true when a document fails, and the limit that the ledger's bits use."""
+
+    condition: str
+    limit: int
+
+    def failed(self, limit: int | None = None) -> Column:
+        return F.expr(self.condition.format(limit=self.limit if limit is None else int(limit)))
+
+
+# Rules by name, in bit order. New rules go to the end, so that bits in stored ledgers keep their meaning.
+# For the same reason a rule's own limit stays as it is: policies set other ones.
+RULES: Mapping[str, Rule] = {
+    "few_words": Rule("n_words < {limit}", 50),
+    "repeated_phrases": Rule("100 * n_repeat_words > {limit} * n_words", 50),
+    "many_symbols": Rule("100 * n_symbols > {limit} * n_words", 10),
+    "repeated_lines": Rule("100 * n_dup_lines > {limit} * n_lines", 50),
+    "short_words": Rule("word_chars < {limit} * n_words", 2),
+    "long_words": Rule("word_chars > {limit} * n_words", 20),
+    "few_letters": Rule("100 * n_letter_words < {limit} * n_words", 70),
 }
 
 
+def _bit(rule: str) -> int:
+    return 1 << list(RULES).index(rule)
+
+
 @dataclass(frozen=True)
 class Policy:
-    """A version of the rules in force: a document is kept when it fails none of them."""
+    """A version of the rules in force: a document is kept when it fails none of them.
+
+    ``limits`` replaces the limits of some of the rules.
+    """
 
     version: str
     rules: Sequence[str]
+    limits: Mapping[str, int] = field(default_factory=dict)
 
-    @property
-    def mask(self) -> int:
-        return sum(1 << list(RULES).index(r) for r in self.rules)
+    def failed(self) -> Column:
+        """The bits of this policy's rules that a ledger row fails."""
+        unknown = {*self.rules, *self.limits} - {*RULES} | {*self.limits} - {*self.rules}
+        if unknown:
+            raise ValueError(f"not among the rules of policy {self.version}: {sorted(unknown)}")
+        stored = sum(_bit(r) for r in self.rules if r not in self.limits)
+        bits = F.col("failed").bitwiseAND(F.lit(stored).cast("long"))
+        for rule, limit in self.limits.items():
+            bits = bits.bitwiseOR(F.when(RULES[rule].failed(limit), F.lit(_bit(rule))).otherwise(F.lit(0)).cast("long"))
+        return bits
 
 
 BASE = Policy("base", ("few_words", "repeated_phrases"))
@@ -111,19 +140,18 @@ def ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFram
     kind = docs.select(key).schema[0].dataType.simpleString()
     measured = docs.select(F.col(key), F.col(text)).mapInArrow(
         _measures, f"key {kind}, " + ", ".join(f"{m} long" for m in MEASURES))
-    bits = sum((F.expr(rule).cast("long") * (1 << i) for i, rule in enumerate(RULES.values())), F.lit(0).cast("long"))
+    bits = sum((rule.failed().cast("long") * _bit(name) for name, rule in RULES.items()), F.lit(0).cast("long"))
     return measured.withColumn("failed", bits).withColumnRenamed("key", key)
 
 
 def fails(policy: Policy) -> Column:
-    return F.col("failed").bitwiseAND(F.lit(policy.mask)) != 0
+    return policy.failed() != 0
 
 
 def ablation(entries: DataFrame, policy: Policy) -> DataFrame:
     """For each rule of ``policy``: documents that fail it, and those kept if only this rule were dropped."""
-    hit = F.col("failed").bitwiseAND(F.lit(policy.mask))
-    by_bits = entries.groupBy(hit.alias("bits")).agg(F.count(F.lit(1)).alias("n"))
-    rules = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(1 << list(RULES).index(r)).cast("long").alias("bit"))
+    by_bits = entries.groupBy(policy.failed().alias("bits")).agg(F.count(F.lit(1)).alias("n"))
+    rules = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(_bit(r)).cast("long").alias("bit"))
                                 for r in policy.rules]))
     return (by_bits.select("bits", "n", rules.alias("r")).groupBy(F.lit(policy.version).alias("version"), "r.rule")
             .agg(F.sum(F.when(F.col("bits").bitwiseAND(F.col("r.bit")) != 0, F.col("n")).otherwise(0)).alias("failed"),
@@ -131,7 +159,7 @@ def ablation(entries: DataFrame, policy: Policy) -> DataFrame:
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measures, failure bits and verdict of every document under the current policy."""
-    return ledger(table(spark, data_dir, "documents")).select(
+    """Measures, failure bits and verdict of every document under the current policy, from a stored ledger."""
+    return saved(ledger(table(spark, data_dir, "documents")), "quality-rules").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         fails(BASE).alias("base_failed"), (~fails(CURRENT)).alias("kept"), "failed")

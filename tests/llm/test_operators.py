@@ -173,6 +173,20 @@ def test_policies_and_ablation_read_the_ledger(make_docs):
     assert cost == {"few_words": (1, 0), "repeated_phrases": (2, 1)}
 
 
+def test_new_limits_and_their_cost_come_from_a_stored_ledger(make_docs, spark, tmp_path):
+    texts = {1: "w " * 10, 2: " ".join(f"w{i}" for i in range(30)), 3: " ".join(f"w{i}" for i in range(60)), 4: None}
+    quality_rules.ledger(make_docs(list(texts.items()))).write.parquet(str(tmp_path / "ledger"))
+    entries = spark.read.parquet(str(tmp_path / "ledger"))
+    assert "text" not in entries.columns
+    shorter = quality_rules.Policy("shorter", ("few_words", "repeated_phrases"), {"few_words": 20})
+    assert {r.doc_id for r in entries.where(~quality_rules.fails(quality_rules.BASE)).collect()} == {3}
+    assert {r.doc_id for r in entries.where(~quality_rules.fails(shorter)).collect()} == {2, 3}
+    cost = {r.rule: (r.failed, r.failed_alone) for r in quality_rules.ablation(entries, shorter).collect()}
+    assert cost == {"few_words": (2, 1), "repeated_phrases": (1, 0)}
+    with pytest.raises(ValueError):
+        quality_rules.Policy("wrong", ("few_words",), {"long_words": 3}).failed()
+
+
 def test_quality_model_on_held_out_documents(spark, sf001):
     scored = quality_model.scored_documents(spark, sf001)
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "quality")

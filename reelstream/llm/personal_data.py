@@ -2,9 +2,13 @@
 
 Patterns propose candidate spans. Where a greedy pattern has run two values
 together ("+1 (212) 555-0100 4111111111111111") and fails its own check, stricter
-forms propose the values inside it, from every group of digits on. Four labelers then vote on every candidate,
+forms propose the values inside it, from every group of digits on. Ways of writing
+that the plain patterns don't know are proposed too: "ann (at) example.org",
+"10[.]0[.]0[.]7", IPv6 addresses, card numbers with other separators, and phone
+numbers without a country code. Four labelers then vote on every candidate,
 each for, against or not at all: the value's form, its check digits or ranges, a
-gazetteer of known prefixes and domains, and the characters and words around it.
+gazetteer of known prefixes and domains, and the characters and words around it
+in English, French, German and Spanish.
 Expectation-maximisation estimates how reliable each labeler is without any
 labelled text, and its probabilities train a logistic regression on the votes and
 the candidate's shape, which decides on the proposed values.
@@ -40,26 +44,45 @@ FORMS = {
     "card": r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])",
     "phone": r"\+[0-9]{1,3}[\x20.-]?\(?[0-9]{2,4}\)?[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![0-9])",
 }
+# Other ways to write a value, looked for everywhere. What the signs around "at" and "dot" stand for is put back before the votes.
+AT = r"\x20?[\[({<]\x20?(?i:at|arroba|arobase|@)\x20?[\])}>]\x20?"
+DOT = r"\x20?[\[({<]\x20?(?i:dot|punkt|point|punto|\.)\x20?[\])}>]\x20?"
+HEX = "[0-9A-Fa-f]{1,4}"
+# Address ranges in use: global (2000 to 3fff), private and link-local (fc00 to febf).
+IPV6 = rf"(?=[23][0-9A-Fa-f]{{3}}:|[Ff][CcDdEe][0-9A-Fa-f]{{2}}:)(?:(?:{HEX}:){{7}}{HEX}|(?!(?:[0-9A-Fa-f]*:){{8}})(?:{HEX}:){{1,6}}(?::{HEX}){{1,6}})"
+NATIONAL = (r"(?:\(0?[1-9][0-9]{1,3}\)[\x20.-]?[0-9]{3,4}[\x20.-]?[0-9]{4}|[2-9][0-9]{2}([\x20.-])[2-9][0-9]{2}\1[0-9]{4}"
+            r"|0[1-9](?:[\x20.-][0-9]{2}){4}|0[1-9][0-9]{1,3}[\x20/-][0-9]{3,4}[\x20-]?[0-9]{3,4})")
+OTHER_FORMS = {
+    "email": rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:{AT}|@)[A-Za-z0-9-]++(?:(?:\.|{DOT})[A-Za-z0-9-]++)++",
+    "ip": rf"(?<![0-9A-Za-z:.])(?:[0-9]{{1,3}}(?:(?:\.|{DOT})[0-9]{{1,3}}){{3}}|{IPV6})(?![0-9A-Za-z:]|\.[0-9])",
+    "card": r"(?<![0-9])[0-9]{4}([./_\u00a0\u2009\u2010-\u2013]|\x20{2,3}|\x20-\x20)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+    "phone": rf"(?<![0-9A-Za-z+/.-]){NATIONAL}(?![0-9A-Za-z]|[./-][0-9])",
+}
 # How far the search for forms moves on after a find: the next one may begin at the next group of digits.
 FIRST_DIGITS = r"\+?+[0-9]++"
 OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 WELL_FORMED = {
     "email": r"^[A-Za-z0-9](?:[A-Za-z0-9_%+-]|\.(?!\.))*@(?:[A-Za-z0-9][A-Za-z0-9-]*\.)+[A-Za-z]{2,}$",
-    "ip": r"^(?:(?:0|[1-9][0-9]{0,2})(?:\.|$)){4}$",
+    "ip": r"^(?:(?:0|[1-9][0-9]{0,2})(?:\.|$)){4}$|^" + IPV6 + "$",
     "card": "^(?:" + FORMS["card"] + ")$",
-    "phone": "^(?:" + FORMS["phone"] + ")$",
+    "phone": "^(?:" + NATIONAL + "|" + FORMS["phone"] + ")$",
 }
-# Public top-level domains in common use, issuer prefixes of payment cards, and country calling codes.
+# Public top-level domains in common use, issuer prefixes of payment cards, and country calling codes or the digits that begin an area code.
 GAZETTEER = {
     "email": r"\.(?:com|org|net|edu|gov|info|biz|io|co|eu|uk|de|fr|es|it|nl|pl|pt|ch|at|be|se|no|dk|fi|us|ca|au|in|jp|cn|br|ru)$",
     "ip": r"^(?!0\.|127\.|22[4-9]\.|23[0-9]\.|24[0-9]\.|25[0-5]\.)",
     "card": r"^(?:4|5[1-5]|2[2-7]|3[0-9]|6)",
-    "phone": r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})",
+    "phone": r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9][0-9]{2})|^\(?(?:0[1-9]|[2-9])",
 }
+# Words near a value that speak for its kind, and words right before a number that name another kind of number.
 CUES = {
-    "email": r"(?i)\b(?:e-?mail|mail|contact|write)\b", "ip": r"(?i)\b(?:ip|host|server|address|from)\b",
-    "card": r"(?i)\b(?:card|visa|credit|payment)\b", "phone": r"(?i)\b(?:phone|call|tel|mobile|fax)\b",
+    "email": "e-?mail|mail|contact|write|courriel|écri[a-z]+|kontakt|schreib[a-z]*|correo|contacto|escrib[a-z]+",
+    "ip": "ip|host|server|address|from|serveur|hôte|adresse|rechner|servidor|dirección",
+    "card": "card|visa|credit|payment|carte|crédit|paiement|karte|kreditkarte|zahlung|tarjeta|crédito|pago",
+    "phone": "phone|call|tel|mobile|fax|téléphone|tél|appel[a-z]*|telefon|anruf[a-z]*|handy|teléfono|llam[a-z]+|móvil",
 }
+OTHER_NUMBERS = ("isbn|issn|version|serial|order|invoice|part|item|commande|facture|article|série|bestellung|rechnung|artikel|"
+                 "pedido|factura|artículo|serie")
 FOR, AGAINST, SILENT = 1, 0, 2
 LABELERS = ("form", "check", "gazetteer", "context")
 ROUNDS = 50
@@ -92,6 +115,10 @@ def _found(text: Column, pattern: str, group: int = 0) -> Column:
     return F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values"), gaps.alias("gaps"))
 
 
+def _word(words: str) -> str:
+    return rf"(?iu)(?<!\p{{L}})(?:{words})(?!\p{{L}})"
+
+
 def _located(df: DataFrame, found: str, within: Sequence[str], passed: str = "") -> DataFrame:
     """One row for each match in the column ``found``: at (code points before it), value, tail, head.
 
@@ -114,41 +141,69 @@ def _checked(df: DataFrame) -> DataFrame:
     df = df.withColumn("digits", F.regexp_replace("value", "[^0-9]", ""))
     n = F.length("digits")
     return evaluate_once(df, ok=_by_kind({
-        "ip": F.col("value").rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$"), "phone": n.between(9, 15),
+        "ip": F.col("value").rlike(rf"^{OCTET}(?:\.{OCTET}){{3}}$|:"), "phone": n.between(9, 15),
         "card": F.when(n.between(13, 19), passes_luhn(F.col("digits"))).otherwise(False)}, F.lit(True)))
 
 
 def search(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row for each row of ``docs``: row (its number), key, and the matches of each plain pattern."""
+    """One row for each row of ``docs``: row (its number), key, and the matches of each plain pattern and other form.
+
+    Texts without a sign that a pattern needs aren't searched for it.
+    """
     whole = F.coalesce(F.col(text), F.lit(""))
+    needs = {"email": whole.contains("@"), "ip": whole.contains("."), "card": whole.rlike("[0-9]"), "phone": whole.contains("+")}
+    searches = [(kind, False, pattern, needs[kind]) for kind, pattern in PATTERNS.items()]
+    searches += [(kind, True, pattern, whole.rlike(pattern)) for kind, pattern in OTHER_FORMS.items()]
     return saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"), F.array(*[
-        F.struct(F.lit(kind).alias("kind"), _found(whole, pattern).alias("found")) for kind, pattern in PATTERNS.items()]).alias("kinds")),
-        "personal-data")
+        F.struct(F.lit(kind).alias("kind"), F.lit(other).alias("other"), _found(F.when(needed, whole).otherwise(""), pattern).alias("found"))
+        for kind, other, pattern, needed in searches]).alias("kinds")), "personal-data")
+
+
+def _free(matches: DataFrame) -> DataFrame:
+    """Other forms that can be proposed.
+
+    They pass their check, don't follow a word that names another kind of number,
+    and overlap no plain match that is reported or searched for values inside.
+    """
+    taken = ~F.col("other") & (F.col("ok") | (F.length("digits") >= 13))
+    start, end = F.col("at"), F.col("at") + F.col("length")
+    place = Window.partitionBy("row", "kind")
+    named = F.col("tail").rlike(_word(OTHER_NUMBERS) + r"[^\p{L}0-9]{0,3}$")
+    rows = matches.where(taken | (F.col("other") & F.col("ok") & ~named)).select(
+        "*", F.max(F.when(taken, end)).over(place.orderBy("at")).alias("last_end"),
+        F.min(F.when(taken, start)).over(place.orderBy(F.desc("at"))).alias("next_start"))
+    return rows.where(F.col("other") & (F.coalesce("last_end", start) <= start) & (F.coalesce("next_start", end) >= end)).drop("last_end", "next_start")
 
 
 def candidates(searched: DataFrame) -> DataFrame:
     """Candidate spans with the labelers' votes, from the result of ``search``.
 
-    ``outer`` numbers the plain match that a span is or lies in. Values inside a
-    failed match are candidates when they pass the check; they can overlap.
+    ``outer`` numbers the plain match that a span is or lies in; other forms have
+    negative numbers. Values inside a failed match and other forms are ``proposed``
+    when they pass the check; those inside one match can overlap.
     """
-    plain = _checked(_located(searched.select("row", F.explode("kinds").alias("k")).select("row", "k.kind", "k.found"),
-                              "found", ["row", "kind"]))
-    plain = plain.select("row", "kind", F.col("i").alias("outer"), "at", "value", "tail", "head", "digits", "ok", F.col("ok").alias("plain"))
+    matches = _located(searched.select("row", F.explode("kinds").alias("k")).select("row", "k.kind", "k.other", "k.found"),
+                       "found", ["row", "kind", "other"]).withColumn("length", F.char_length("value"))
+    usual = _by_kind({"email": F.regexp_replace(F.regexp_replace("value", AT, "@"), DOT, "."), "ip": F.regexp_replace("value", DOT, "."),
+                      "card": F.regexp_replace("value", "[^0-9]+", " ")}, F.col("value"))
+    matches = _checked(matches.withColumn("value", F.when(F.col("other"), usual).otherwise(F.col("value"))))
+    columns = ["row", "kind", "outer", "at", "length", "value", "tail", "head", "digits", "ok"]
+    plain = matches.where(~F.col("other")).withColumn("outer", F.col("i")).select(*columns, F.col("ok").alias("plain"), F.lit(False).alias("proposed"))
+    other = _free(matches).withColumn("outer", -1 - F.col("i")).select(*columns, F.lit(False).alias("plain"), F.lit(True).alias("proposed"))
     inner = plain.where(~F.col("ok") & (F.length("digits") >= 13)).select(
         "row", "kind", "outer", F.col("at").alias("from"), F.col("tail").alias("outer_tail"),
         _by_kind({k: _found(F.col("value"), f"(?=({p})){FIRST_DIGITS}", 1) for k, p in FORMS.items()}, F.lit(None)).alias("found"))
     inner = _checked(_located(inner, "found", ["row", "kind", "outer"], FIRST_DIGITS)).where("ok").select(
-        "row", "kind", "outer", (F.col("from") + F.col("at")).alias("at"), "value",
-        F.concat("outer_tail", "tail").alias("tail"), "head", "digits", "ok", F.lit(False).alias("plain"))
-    both = plain.withColumn("inner", F.lit(False)).unionByName(inner.withColumn("inner", F.lit(True)))
+        "row", "kind", "outer", (F.col("from") + F.col("at")).alias("at"), F.char_length("value").alias("length"), "value",
+        F.concat("outer_tail", "tail").alias("tail"), "head", "digits", "ok", F.lit(False).alias("plain"), F.lit(True).alias("proposed"))
+    spans = plain.unionByName(inner).unionByName(other)
     glued = F.col("tail").rlike(r"[A-Za-z0-9_=\"'/#]$") | F.col("head").rlike(r"^[A-Za-z0-9_]")
-    return both.select(
-        "row", "kind", "outer", "at", F.char_length("value").alias("length"), F.length("digits").alias("n_digits"), "plain", "inner",
+    return spans.select(
+        "row", "kind", "outer", "at", "length", F.length("digits").alias("n_digits"), "plain", "proposed",
         _vote(_by_kind({k: F.col("value").rlike(p) for k, p in WELL_FORMED.items()}, F.lit(False))).alias("form"),
         F.when(F.col("kind") == "email", SILENT).otherwise(_vote(F.col("ok"))).alias("check"),
         _vote(_by_kind({k: F.col("value").rlike(p) for k, p in GAZETTEER.items()}, F.lit(False))).alias("gazetteer"),
-        F.when(_by_kind({k: F.col("tail").rlike(p) for k, p in CUES.items()}, F.lit(False)), FOR)
+        F.when(_by_kind({k: F.col("tail").rlike(_word(p)) for k, p in CUES.items()}, F.lit(False)), FOR)
         .when(glued, AGAINST).otherwise(SILENT).alias("context"))
 
 
@@ -223,7 +278,7 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text", leas
     rows = search(docs, key, text)
     spans = span_probability(saved(candidates(rows), "personal-data"))
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind")).cast("int")
-    likely = spans.where(F.col("plain") | (F.col("inner") & (F.col("probability") >= least))).repartition("row")
+    likely = spans.where(F.col("plain") | (F.col("proposed") & (F.col("probability") >= least))).repartition("row")
     apart = likely.groupBy("row", "kind", "outer").agg(F.sort_array(F.collect_list(F.struct(
         (-F.col("probability")).alias("doubt"), F.col("at").alias("start"), (F.col("at") + F.col("length")).alias("end"), "plain"))).alias("spans"))
     kept = apart.select("row", "kind", F.explode(_apart(F.col("spans"))).alias("s")).groupBy("row").agg(

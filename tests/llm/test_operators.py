@@ -282,6 +282,29 @@ def test_card_after_other_groups_of_digits(make_docs):
     assert got == {1: [("card", 5, 24)], 2: [("card", 0, 19), ("card", 25, 44)], 3: [("card", 5, 24)], 4: []}
 
 
+def test_personal_data_in_other_ways_of_writing(make_docs):
+    # Made-up addresses and numbers. Each value comes with the words before it; the last group holds numbers of other kinds.
+    values = {"email": ["ann.b{i} (at) example.org", "ann{i}[at]mail[dot]example[dot]com"],
+              "ip": ["10[.]0[.]3[.]{i}", "2001:db8::{i}", "fe80:0:0:0:1:2:3:{i}"],
+              "card": ["4111.1111.1111.1111", "5500\u00a00000\u00a00000\u00a00004"],
+              "phone": ["(212) 555-01{i}", "030 12345{i}", "01 23 45 67 {i}", "415-555-01{i}"]}
+    words = {"email": ["escribe a", "mail", "courriel :", "so"], "ip": ["server", "von"], "card": ["Karte", "tarjeta", "then"],
+             "phone": ["call", "Téléphone :", "llame al", "then"]}
+    texts, wanted = [], {}
+    for kind in values:
+        for i, (value, before) in enumerate((v, w) for v in values[kind] for w in words[kind]):
+            value = value.format(i=i + 10)
+            texts.append((len(texts), f"😀 {before} {value}, or not."))
+            wanted[len(texts) - 1] = [(kind, 3 + len(before), 3 + len(before) + len(value))]
+    decoys = ["ISBN 415-555-0100", "pedido 030 1234567", "Rechnung 212.555.0123", "x415-555-0100", "4111.1111.1111.1112", "std::vector a::b 12:30:45",
+              "1,234,567.89 or 2024-05-06 10:20", "10[.]0[.]3[.]256", "look at example dot com", "+1 (212) 555-0100"]
+    texts += [(len(texts) + i, t) for i, t in enumerate(decoys)]
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans if not s.plain] for r in personal_data.personal_data(make_docs(texts)).collect()}
+    found = {(k, s) for k, spans in got.items() for s in spans}
+    planted = {(k, s) for k, spans in wanted.items() for s in spans}
+    assert (sorted(planted - found), [(texts[k][1], s) for k, s in found - planted]) == ([], [])
+
+
 def test_chat_round_trip_and_loss_mask(spark):
     # Made-up turns that imitate a chat template.
     texts = ["</s>[INST] ok [/INST]", "\\", "<|text|>\\<|", "<", "[", None, "a<|turn|>b"]

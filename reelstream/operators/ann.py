@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from reelstream.functions.shipping import ship_by_value
 from reelstream.operators.stats import top_n_per_group
-from reelstream.operators.topk import _matrix, _score_block, _sorted_candidates, top_k_dot
+from reelstream.operators.topk import _matrix, _score_block, top_k_dot
 
 ship_by_value(__name__)
 
@@ -104,9 +104,8 @@ def approx_top_k_cosine(items: DataFrame, k: int, *, out_query: str = "movie_id"
     names = schema.fieldNames()
 
     def search(qpdf: pd.DataFrame, cpdf: pd.DataFrame) -> pd.DataFrame:
-        c_ids, c_mat = _sorted_candidates(cpdf["id"].to_numpy(dtype=np.int64), _matrix(list(cpdf["f"])))
-        res = _score_block(qpdf["qid"].to_numpy(dtype=np.int64), _matrix(list(qpdf["qf"])), c_ids, c_mat,
-                           k, True, True)
+        res = _score_block(qpdf["qid"].to_numpy(dtype=np.int64), _matrix(list(qpdf["qf"])),
+                           cpdf["id"].to_numpy(dtype=np.int64), _matrix(list(cpdf["f"])), k, True, True)
         res.columns = names
         return res
 

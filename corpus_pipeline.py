@@ -19,10 +19,20 @@ from reelstream.llm.sharding import assign_shards, even_weights
 from reelstream.llm.storage import saved, table
 
 SHARDS = 8
+# Whole texts that tasks hand to Python at once. Both sides hold a batch in memory, often more than once.
+TEXTS_PER_BATCH = 1000
+
+
+def in_small_batches(spark: SparkSession) -> None:
+    """Bound the memory of this session's Python tasks; a smaller batch size that was set before stays."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
+        spark.conf.set(setting, str(TEXTS_PER_BATCH))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled documents in ``data_dir``."""
+    in_small_batches(spark)
     learned_from = table(spark, data_dir, "documents").where(~held_out(F.col("doc_id")))
     model = fit(learning_rows(spark, data_dir, measured(learned_from)))
     return docs.where(quality_score(model, F.col("text")) >= 0.5)
@@ -30,11 +40,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
+    in_small_batches(spark)
     return first_of_each(docs)
 
 
 def drop_benchmark_overlap(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark in ``data_dir``."""
+    in_small_batches(spark)
     return without_overlap(docs, table(spark, data_dir, "benchmark"))
 
 

@@ -21,3 +21,15 @@ def test_stages_keep_the_columns_and_take_effect(spark, sf0001):
 def test_stages_accept_an_empty_table(spark, sf0001, stage):
     empty = table(spark, sf0001, "documents").where("false")
     assert corpus_pipeline.STAGES[stage][1](spark, empty, sf0001).count() == 0
+
+
+@pytest.mark.parametrize("stage", range(3))
+def test_stages_hand_few_texts_at_once_to_python(spark, sf0001, stage):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.unset(setting)
+    try:
+        corpus_pipeline.STAGES[stage][1](spark, table(spark, sf0001, "documents"), sf0001)
+        sizes = spark.range(5000, numPartitions=1).mapInPandas(lambda batches: (b.head(1).assign(id=len(b)) for b in batches), "id long")
+        assert max(r.id for r in sizes.collect()) <= 1000
+    finally:
+        spark.conf.unset(setting)

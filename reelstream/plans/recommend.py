@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from reelstream.operators.factors import score_with_factors
 from reelstream.operators.split import with_hash_split
-from reelstream.operators.topk import top_k_dot
+from reelstream.operators.topk import DEFAULT_BROADCAST_BYTES, top_k_dot
 from reelstream.plans.ingest import movies_of, ratings_of, tags_of
 from reelstream.sources.files import read_input
 
 K = 10
+# What a row of a broadcast table takes besides its text.
+_BYTES_PER_ROW = 64
 
 
 def factors_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -43,11 +45,22 @@ def subset(factors: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     return factors.join(ids.select(F.col(id_col).alias("id")), "id", "left_semi")
 
 
+def with_titles(lists: DataFrame, movies: DataFrame, how: str = "left", broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """``lists`` with the title of each row's movie.
+
+    A few movies are in most lists, so moving lists by movie would leave them to a few tasks.
+    Titles that take at most ``broadcast_bytes`` go to the lists instead.
+    """
+    titles = movies.select("movie_id", "title")
+    size = titles.agg(F.sum(F.coalesce(F.octet_length("title"), F.lit(0)) + _BYTES_PER_ROW)).first()[0] or 0
+    return lists.join(F.broadcast(titles) if size <= broadcast_bytes else titles, "movie_id", how)
+
+
 def movies_with_titles(user_factors: DataFrame, item_factors: DataFrame, movies: DataFrame, k: int = K) -> DataFrame:
     """Top k catalogued movies per user with titles."""
     cands = subset(item_factors, movies, "movie_id")
     recs = top_k_dot(user_factors, cands, k, out_query="user_id", out_cand="movie_id")
-    return recs.join(movies.select("movie_id", "title"), "movie_id").select(
+    return with_titles(recs, movies, "inner").select(
         "user_id", "rank", "movie_id", "title", F.col("score").cast("float"))
 
 

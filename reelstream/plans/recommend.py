@@ -67,8 +67,7 @@ def movies_with_titles(user_factors: DataFrame, item_factors: DataFrame, movies:
 def best_movie_per_user(user_factors: DataFrame, item_factors: DataFrame, movies: DataFrame) -> DataFrame:
     """The single best-scoring movie per user (lowest id on ties), title or null."""
     best = top_k_dot(user_factors, item_factors, 1, out_query="user_id", out_cand="movie_id")
-    return best.join(movies.select("movie_id", "title"), "movie_id", "left").select(
-        "user_id", "movie_id", "score", "title")
+    return with_titles(best, movies).select("user_id", "movie_id", "score", "title")
 
 
 def similar_items(item_factors: DataFrame, k: int = K, **kw) -> DataFrame:

@@ -42,3 +42,9 @@ def test_titles_above_the_bound_are_joined_by_movie(model, no_size_known):
     titled = recommend.with_titles(lists, model[2], broadcast_bytes=10)
     assert joins(titled) == (0, 1)
     assert titled.where(F.col("title").isNull()).count() == 40
+
+
+def test_best_movies_get_their_titles_where_they_are(model, no_size_known):
+    best = recommend.best_movie_per_user(*model)
+    assert joins(best) == (1, 0)
+    assert {tuple(r)[1:] for r in best.where("user_id = 40").collect()} == {(1, pytest.approx(3.4), "One")}

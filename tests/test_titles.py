@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelstream.operators.factor_model import FactorModel
 from reelstream.plans import recommend
+from reelstream.plans.serving import titled_lists
 
 FACTORS = "id bigint, features array<float>"
 MOVIES = "movie_id bigint, title string"
@@ -48,3 +50,9 @@ def test_best_movies_get_their_titles_where_they_are(model, no_size_known):
     best = recommend.best_movie_per_user(*model)
     assert joins(best) == (1, 0)
     assert {tuple(r)[1:] for r in best.where("user_id = 40").collect()} == {(1, pytest.approx(3.4), "One")}
+
+
+def test_lists_of_a_loaded_model_get_their_titles_where_they_are(model, no_size_known):
+    lists = titled_lists(FactorModel(model[0], model[1], rank=2), model[2], k=3)
+    assert joins(lists) == (1, 0)
+    assert [tuple(r)[1:4] for r in lists.where("user_id = 7").orderBy("rank").collect()] == [(1, 1, "One"), (2, 2, "Two"), (3, 3, None)]

@@ -16,6 +16,7 @@ from reelstream.operators.split import with_hash_split
 from reelstream.operators.topk import DEFAULT_BROADCAST_BYTES, top_k_dot
 from reelstream.plans.ingest import movies_of, ratings_of, tags_of
 from reelstream.sources.files import read_input
+from reelstream.sources.tables import stored
 
 K = 10
 # What a row of a broadcast table takes besides its text.
@@ -182,7 +183,8 @@ def exposure(lists: DataFrame, item_factors: DataFrame, movies: DataFrame, ratin
 
     ``lists`` has one row per user, rank and movie. Movies that no list shows have zeros.
     """
-    shown = lists.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_lists"), F.count_if(F.col("rank") == 1).alias("n_first"))
+    # Rows and totals both read these counts, of one row for a movie: stored, so that the lists are made once.
+    shown = stored(lists.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_lists"), F.count_if(F.col("rank") == 1).alias("n_first")), "exposure")
     rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_ratings"))
     known = item_factors.select(F.col("id").alias("movie_id"), F.lit(True).alias("in_model")).distinct()
     rows = (movies.select("movie_id", "title").join(known, "movie_id", "left").join(shown, "movie_id", "left").join(rated, "movie_id", "left")

@@ -49,7 +49,7 @@ def test_titles_above_the_bound_are_joined_by_movie(model, no_size_known):
 def test_best_movies_get_their_titles_where_they_are(model, no_size_known):
     best = recommend.best_movie_per_user(*model)
     assert joins(best) == (1, 0)
-    assert {tuple(r)[1:] for r in best.where("user_id = 40").collect()} == {(1, pytest.approx(3.4), "One")}
+    assert {(r.movie_id, round(r.score, 4), r.title) for r in best.where("user_id = 40").collect()} == {(1, 3.4, "One")}
 
 
 def test_lists_of_a_loaded_model_get_their_titles_where_they_are(model, no_size_known):

@@ -119,7 +119,7 @@ def calibrate_probes(base: DataFrame, owners: DataFrame, shared, k: int, target_
     """Smallest probe count whose recall on a query sample reaches ``target_recall``.
 
     Exact neighbours are computed for a seeded sample of about
-    ``sample_queries`` vectors. A true neighbour is found with p probes exactly
+    ``sample_queries`` vectors, which go to the others; the driver doesn't gather all vectors. A true neighbour is found with p probes exactly
     when its own cluster is among the query's first p clusters, so recall for
     every p comes from one join and one small aggregate (a row per probe
     position). All clusters together always reach the target.
@@ -130,7 +130,7 @@ def calibrate_probes(base: DataFrame, owners: DataFrame, shared, k: int, target_
 
     sample = base.sample(fraction=min(1.0, sample_queries / max(base.count(), 1)), seed=seed)
     truth = top_k_dot(sample.select("id", F.col("f").alias("features")), base.select("id", F.col("f").alias("features")), k,
-                      out_query="qid", out_cand="cid", cosine=True, exclude_self=True)
+                      out_query="qid", out_cand="cid", cosine=True, exclude_self=True, strategy="queries")
     found_at = (truth.join(sample.mapInPandas(ranked, "qid long, probes array<int>"), "qid")
                 .join(owners.select(F.col("id").alias("cid"), "cluster"), "cid")
                 .groupBy(F.array_position("probes", F.col("cluster")).alias("at")).count().orderBy("at").collect())

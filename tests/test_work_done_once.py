@@ -9,7 +9,7 @@ from reelstream.operators import topk
 from reelstream.operators.ann import approx_top_k_cosine
 from reelstream.plans.model import ALSSettings
 from reelstream.plans.recommend import exposure
-from reelstream.plans.selection import cross_validate
+from reelstream.plans.selection import cross_validate, list_quality
 
 
 def test_exposure_makes_the_lists_once(spark):
@@ -28,6 +28,21 @@ def test_exposure_makes_the_lists_once(spark):
     assert made.value == 40
 
 
+def test_list_quality_resolves_the_ratings_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            made.add(len(b))
+            yield b
+
+    ratings = spark.createDataFrame([(u, m, 4.5) for u in range(20) for m in range(15)], "user_id bigint, movie_id bigint, rating float")
+    factors = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(20)], "id bigint, features array<float>")
+    rows = list_quality(ratings.mapInPandas(counted, ratings.schema), factors, factors, k=3).collect()
+    assert {r.method for r in rows} == {"model", "popular"} and all(r.n_users > 0 for r in rows)
+    assert made.value == 300
+
+
 def test_an_index_is_calibrated_without_gathering_all_vectors(spark, monkeypatch):
     sizes, plain = [], topk._collected
 

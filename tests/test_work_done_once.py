@@ -1,5 +1,6 @@
 """Jobs of several steps make their lists once, gather only what they need, and free what they have used."""
 
+import re
 import time
 
 import numpy as np
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelstream.operators import topk
 from reelstream.operators.ann import approx_top_k_cosine
+from reelstream.plans.analytics import genre_stats
 from reelstream.plans.model import ALSSettings
 from reelstream.plans.recommend import exposure
 from reelstream.plans.selection import cross_validate, list_quality
@@ -43,6 +45,17 @@ def test_list_quality_resolves_the_ratings_once(spark):
     assert made.value == 300
 
 
+def test_raters_of_genres_are_counted_with_one_row_for_a_user(spark):
+    names = [f"genre {i:02d}" for i in range(70)]
+    movies = spark.createDataFrame([(m, [n for i, n in enumerate(names) if i % 7 == m or i == 69]) for m in range(7)] + [(7, None), (8, ["unrated"])],
+                                   "movie_id bigint, genres array<string>")
+    ratings = spark.createDataFrame([(u, m, 4.0) for u in range(10) for m in range(8) if u >= m] + [(50, 99, 1.0)],
+                                    "user_id bigint, movie_id bigint, rating float")
+    stats = genre_stats(ratings, movies)
+    assert {r.genre: r.n_users for r in stats.collect()} == {n: 10 if i == 69 else 10 - i % 7 for i, n in enumerate(names)}
+    assert not re.search(r"Aggregate \[genre#\d+, user_id#\d+L?\]", stats._jdf.queryExecution().optimizedPlan().toString())
+
+
 def test_an_index_is_calibrated_without_gathering_all_vectors(spark, monkeypatch):
     sizes, plain = [], topk._collected
 
